@@ -12,7 +12,7 @@ from __future__ import annotations
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logvault.functions.avro import AvroError, parse_schema
@@ -26,10 +26,17 @@ def _byte(b: Column) -> Column:
     return F.unhex(F.lpad(F.hex(b), 2, "0"))
 
 
-def zigzag_varint(n: Column) -> Column:
-    """Avro's zig-zag varint of a bigint (also used for int, whose range fits)."""
+def zigzag(n: Column) -> Column:
+    """Zig-zag mapping of a bigint: small magnitudes become small unsigned values."""
     x = n.cast("bigint")
-    z = F.shiftleft(x, 1).bitwiseXOR(F.shiftright(x, 63))
+    return F.shiftleft(x, 1).bitwiseXOR(F.shiftright(x, 63))
+
+
+def varint(z: Column) -> Column:
+    """Base-128 varint bytes of an unsigned 64-bit value held in a bigint.
+
+    Pass a column reference: the value is read once per output byte.
+    """
     parts = []
     for k in range(10):
         chunk = F.shiftrightunsigned(z, 7 * k)
@@ -40,6 +47,11 @@ def zigzag_varint(n: Column) -> Column:
     return F.concat(*parts)
 
 
+def zigzag_varint(n: Column) -> Column:
+    """Avro's zig-zag varint of a bigint (also used for int, whose range fits)."""
+    return varint(zigzag(n))
+
+
 def _little_endian(bits: Column, width: int) -> Column:
     h = F.lpad(F.hex(bits), width * 2, "0")
     h = F.substring(h, -width * 2, width * 2)
@@ -126,7 +138,53 @@ def violates(schema: str, available: list[str]) -> Column:
     return reduce(lambda a, b: a | b, checks, F.lit(False))
 
 
+def with_encoded(df: DataFrame, schema: str, out: str = "payload") -> DataFrame:
+    """Add ``out``: the Avro binary datum of each row under ``schema`` (fields in schema order).
+
+    Built in three projections so every per-field value (UTF-8 bytes,
+    zig-zag number, IEEE bits) is computed once and the byte expressions only
+    reference columns; this keeps plans small however many fields a record has.
+    """
+    fields = record_columns(schema, df.columns)
+    stage1 = {}
+    stage2 = {}
+    pieces: list[Column] = []
+    for i, (f, c) in enumerate(fields):
+        node = f["type"]
+        nullable_branch = None
+        if node["type"] == "union":
+            branches = node["branches"]
+            null_ix = next((k for k, b in enumerate(branches) if b["type"] == "null"), None)
+            others = [(k, b) for k, b in enumerate(branches) if b["type"] != "null"]
+            if len(others) != 1:
+                raise AvroError("only [null, T] unions are supported by the expression encoder")
+            nullable_branch = (null_ix, others[0][0])
+            node = others[0][1]
+        t = node["type"]
+        v = f"_v{i}"
+        stage1[v] = c
+        if t in ("int", "long"):
+            stage2[f"_z{i}"] = zigzag(F.col(v))
+            body = varint(F.col(f"_z{i}"))
+        elif t in ("string", "bytes"):
+            stage1[v] = F.encode(c.cast("string"), "UTF-8") if t == "string" else c.cast("binary")
+            stage2[f"_z{i}"] = zigzag(F.octet_length(F.col(v)))
+            body = F.concat(varint(F.col(f"_z{i}")), F.col(v))
+        elif t in ("boolean", "double", "float", "null"):
+            body = _primitive(t, F.col(v))
+        else:
+            raise AvroError(f"type {t} is not supported by the expression encoder")
+        if nullable_branch is not None:
+            null_ix, ix = nullable_branch
+            value = F.concat(zigzag_varint(F.lit(ix)), body)
+            body = value if null_ix is None else F.when(F.col(v).isNull(), zigzag_varint(F.lit(null_ix))).otherwise(value)
+        pieces.append(body)
+    staged = df.withColumns(stage1).withColumns(stage2) if stage2 else df.withColumns(stage1)
+    encoded = staged.withColumn(out, F.concat(*pieces) if pieces else _empty())
+    return encoded.drop(*stage1.keys(), *stage2.keys())
+
+
 def encode_record(schema: str, available: list[str]) -> Column:
-    """The Avro binary datum of each row under ``schema`` (fields in schema order)."""
+    """The Avro binary datum of each row as one expression (small records; see :func:`with_encoded`)."""
     parts = [field_bytes(f["type"], c) for f, c in record_columns(schema, available)]
     return F.concat(*parts) if parts else _empty()

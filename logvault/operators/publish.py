@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logvault.functions import avro_write
@@ -25,9 +25,9 @@ def encode_records(df: DataFrame, schema: str, schema_id: int, key_col: str) ->
     flagged = df.withColumn("_bad", bad)
     good = flagged.filter(~F.col("_bad")).drop("_bad")
     quarantine = flagged.filter(F.col("_bad")).drop("_bad")
-    encoded = good.select(
+    encoded = avro_write.with_encoded(good, schema, "_payload").select(
         F.encode(F.col(key_col).cast("string"), "UTF-8").alias("key"),
-        frame(F.lit(schema_id), avro_write.encode_record(schema, cols)).alias("value"),
+        frame(F.lit(schema_id), F.col("_payload")).alias("value"),
     )
     return encoded, quarantine
 
@@ -55,6 +55,14 @@ def sequence_keys(df: DataFrame, order: list[str], start: int = 1, slices: int |
     return out.withColumn("key", key.cast("string")).drop("_slice", "_mid", "_first", "_before")
 
 
+def rotation_key(i: Column, t: Column, counts: list[int], start: int) -> Column:
+    """Publish position of the ``i``-th row (0-based) of type ``t`` when types are sent in
+    rotation (row 0 of every type, then row 1, ...) and type ``k`` has ``counts[k]`` rows."""
+    before_rounds = reduce(lambda a, b: a + b, [F.least(F.lit(n), i) for n in counts])
+    earlier_types = reduce(lambda a, b: a + b, [F.when((F.lit(k) < t) & (F.lit(n) > i), 1).otherwise(0) for k, n in enumerate(counts)])
+    return F.lit(start) + before_rounds + earlier_types
+
+
 def topic_publish(
     tables: dict[str, DataFrame], snap: RegistrySnapshot, topic: str, start: int = 1
 ) -> tuple[DataFrame, DataFrame]:
@@ -62,30 +70,42 @@ def topic_publish(
     interleaved by rotating through the record types, keyed ``start`` ... in publish order.
 
     ``tables`` maps record name to its table. The publish order is the
-    producer's: the i-th row of each type, types in rotation order, then the
-    (i+1)-th. Fails when a subject has no schema.
+    producer's: row 0 of each type in rotation order, then row 1, and so on;
+    within a type, rows go in order of their encoded bytes. All types are
+    numbered in one pass; the rotation position then follows from the
+    per-type counts (one number per type). Fails when a subject has no schema.
     """
     encoded = []
     quarantined = []
-    order = list(RECORD_NAMES)
-    for name, df in tables.items():
+    names = [n for n in RECORD_NAMES if n in tables] + [n for n in tables if n not in RECORD_NAMES]
+    for t, name in enumerate(names):
+        df = tables[name]
         latest = latest_by_subject(snap, f"{topic}-{name}")
         cols = df.columns
-        bad = avro_write.violates(latest["schema"], cols)
-        flagged = df.withColumn("_bad", bad)
-        quarantined.append(flagged.filter("_bad").select(F.lit(name).alias("record_name"), F.to_json(F.struct(*cols)).alias("row")))
-        good = flagged.filter(~F.col("_bad")).drop("_bad")
-        rank = sequence_keys(good, cols, 0).withColumn("_i", F.col("key").cast("bigint")).drop("key")
+        flagged = df.withColumn("_bad", avro_write.violates(latest["schema"], cols))
+        quarantined.append(
+            flagged.filter("_bad").select(F.lit(name).alias("record_name"), F.to_json(F.struct(*cols)).alias("row"))
+        )
+        good = avro_write.with_encoded(flagged.filter(~F.col("_bad")).drop("_bad"), latest["schema"], "_payload")
         encoded.append(
-            rank.select(
-                "_i",
-                F.lit(order.index(name) if name in order else len(order)).alias("_type"),
+            good.select(
+                F.lit(t).alias("_type"),
                 F.lit(name).alias("record_name"),
-                frame(F.lit(latest["schema_id"]), avro_write.encode_record(latest["schema"], cols)).alias("value"),
+                frame(F.lit(latest["schema_id"]), F.col("_payload")).alias("value"),
             )
         )
     allrows = reduce(DataFrame.unionByName, encoded)
-    keyed = sequence_keys(allrows, ["_i", "_type"], start)
-    published = keyed.select(F.lit(topic).alias("topic"), "key", "value", "record_name")
+    numbered = sequence_keys(allrows, ["_type", "value"], 0).withColumn("_p", F.col("key").cast("bigint"))
+    per_type = {r["_type"]: r["n"] for r in numbered.groupBy("_type").agg(F.count(F.lit(1)).alias("n")).collect()}
+    counts = [per_type.get(t, 0) for t in range(len(names))]
+    starts = [sum(counts[:t]) for t in range(len(names))]
+    type_start = reduce(lambda a, b: a + b, [F.when(F.col("_type") == t, F.lit(s)).otherwise(0) for t, s in enumerate(starts)])
+    i = F.col("_p") - type_start
+    published = numbered.select(
+        F.lit(topic).alias("topic"),
+        rotation_key(i, F.col("_type"), counts, start).cast("string").alias("key"),
+        "value",
+        "record_name",
+    )
     quarantine = reduce(DataFrame.unionByName, quarantined)
     return published, quarantine

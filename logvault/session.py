@@ -63,3 +63,11 @@ def new_workspace(spark: SparkSession, job: str) -> str:
     never collide and nothing earlier is overwritten or removed.
     """
     return f"{shared_root(spark).rstrip('/')}/logvault/{job}/{uuid.uuid4().hex}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system Spark can reach."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
