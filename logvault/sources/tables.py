@@ -24,9 +24,15 @@ def register_external(spark: SparkSession, qualified_name: str, path: str, fmt:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
     spark.sql(f"DROP TABLE IF EXISTS {qualified_name}")
     spark.sql(f"CREATE TABLE {qualified_name} USING {fmt} LOCATION '{path}'")
+    if _partitioned(spark, qualified_name):
+        spark.sql(f"ALTER TABLE {qualified_name} RECOVER PARTITIONS")
     return qualified_name
 
 
+def _partitioned(spark: SparkSession, qualified_name: str) -> bool:
+    return any(c.isPartition for c in spark.catalog.listColumns(qualified_name))
+
+
 def table_scan(spark: SparkSession, qualified_name: str) -> DataFrame:
     """Every row of a table by its qualified name, columns and types unchanged."""
     return spark.read.table(qualified_name)
