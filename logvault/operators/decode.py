@@ -191,3 +191,18 @@ def decode_latest(df: DataFrame, snap: RegistrySnapshot, subject: str) -> DataFr
     out = typed_rows(df, newest["schema"], writers).filter(F.col("decode_error").isNull())
     fields = [f["name"] for f in avro.record_fields(newest["schema"])]
     return out.select("topic", "partition", "offset", "value_schema_id", *[F.col(f"parsedValue.{n}").alias(n) for n in fields])
+
+
+def redecode(archive: DataFrame, snap: RegistrySnapshot) -> DataFrame:
+    """Decode again the archived rows an older registry snapshot could not resolve.
+
+    Rows with status ``unknown_schema`` are decoded from their stored bytes
+    with ``snap``; all other rows pass unchanged. The result is the next
+    version of the archive (same columns), ready to replace the old one.
+    """
+    stale = F.col("decode_status") == S.UNKNOWN_SCHEMA
+    keep = archive.filter(~stale | F.col("decode_status").isNull())
+    todo = archive.filter(stale).drop("value_schema", "value_deserialized_data", "decode_status", "decode_error")
+    todo = todo.drop("value_magic_byte", "value_schema_id", "value_serialized_data", "record_name")
+    redone = decode(todo, snap).select(*archive.columns)
+    return keep.unionByName(redone)
