@@ -45,18 +45,21 @@ def _compiler():
 
 
 def _last_long_field(node: Any) -> str | None:
-    if node["type"] != "record" or not node["fields"]:
+    """The record's event time: its last int or long field (a later optional
+    field added by schema evolution, such as a user agent, is skipped)."""
+    if node["type"] != "record":
         return None
-    last = node["fields"][-1]
-    return last["name"] if last["type"]["type"] in ("int", "long") else None
+    for f in reversed(node["fields"]):
+        if f["type"]["type"] in ("int", "long"):
+            return f["name"]
+    return None
 
 
 def mixed_decoder(schemas: dict[int, str], json_text: bool = True, event_ms: bool = False):
     """UDF ``(schema_id, payload) -> struct<error, [json], [event_ms]>`` over many schemas.
 
     ``json`` is the record as a JSON object with the writer schema's fields in
-    order; ``event_ms`` is the record's last field when it is an int or long
-    (the event time of every record type here).
+    order; ``event_ms`` is the record's last int or long field (its event time).
     """
     fields = [T.StructField("error", T.StringType())]
     if json_text:

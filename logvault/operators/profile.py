@@ -151,12 +151,20 @@ def decode_status_summary(envelopes: DataFrame, snap: RegistrySnapshot) -> DataF
     )
 
 
-def approx_distinct_keys(envelopes: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct keys per topic partition, with exact record counts."""
-    return envelopes.groupBy("topic", "partition").agg(
-        F.approx_count_distinct("key", rsd).alias("keys_estimate"),
-        F.count_distinct("offset").alias("records"),
+def approx_distinct_keys(envelopes: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """HLL sketch estimate of distinct keys per topic partition, with exact record counts.
+
+    DataSketches HLL (``hll_sketch_agg``) keeps one compact, mergeable sketch
+    per group (about 0.8% standard error at lgConfigK 14, exact while small).
+    The exact record count is a separate two-level aggregate: mixed with a
+    DISTINCT count, Spark would keep one sketch per (partition, offset).
+    """
+    sketch = F.hll_sketch_estimate(F.hll_sketch_agg(F.col("key"), lg_config_k))
+    keys = envelopes.groupBy("topic", "partition").agg(F.coalesce(sketch, F.lit(0)).cast("bigint").alias("keys_estimate"))
+    recs = envelopes.select("topic", "partition", "offset").distinct().groupBy("topic", "partition").agg(
+        F.count(F.lit(1)).alias("records")
     )
+    return keys.join(recs, ["topic", "partition"]).select("topic", "partition", "keys_estimate", "records")
 
 
 def value_size_quantiles(envelopes: DataFrame, accuracy: int = 10_000) -> DataFrame:
