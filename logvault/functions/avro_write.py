@@ -17,92 +17,68 @@ from pyspark.sql import functions as F
 
 from logvault.functions.avro import AvroError, parse_schema
 
+
 def _empty() -> Column:
     return F.unhex(F.lit(""))
 
 
-def _byte(b: Column) -> Column:
-    """One byte (0-255 in a bigint) as a 1-byte binary."""
-    return F.unhex(F.lpad(F.hex(b), 2, "0"))
+# Byte expressions are written as SQL text and parsed once per field: building
+# them from Column objects would cost one JVM round trip per operator.
 
 
-def zigzag(n: Column) -> Column:
+def zigzag_sql(n: str) -> str:
     """Zig-zag mapping of a bigint: small magnitudes become small unsigned values."""
-    x = n.cast("bigint")
-    return F.shiftleft(x, 1).bitwiseXOR(F.shiftright(x, 63))
+    return f"(shiftleft(CAST({n} AS BIGINT), 1) ^ shiftright(CAST({n} AS BIGINT), 63))"
 
 
-def varint(z: Column) -> Column:
-    """Base-128 varint bytes of an unsigned 64-bit value held in a bigint.
+def varint_sql(z: str) -> str:
+    """Base-128 varint bytes of an unsigned 64-bit value held in a bigint column ``z``.
 
-    Pass a column reference: the value is read once per output byte.
+    The bytes are assembled as hex digits and converted once.
     """
-    parts = []
+    digits = []
     for k in range(10):
-        chunk = F.shiftrightunsigned(z, 7 * k)
-        low = chunk.bitwiseAND(F.lit(0x7F))
-        more = F.shiftrightunsigned(z, 7 * (k + 1)) != 0 if k < 9 else F.lit(False)
-        byte = _byte(F.when(more, low.bitwiseOR(F.lit(0x80))).otherwise(low))
-        parts.append(byte if k == 0 else F.when(chunk != 0, byte).otherwise(_empty()))
-    return F.concat(*parts)
-
-
-def zigzag_varint(n: Column) -> Column:
-    """Avro's zig-zag varint of a bigint (also used for int, whose range fits)."""
-    return varint(zigzag(n))
-
-
-def _little_endian(bits: Column, width: int) -> Column:
-    h = F.lpad(F.hex(bits), width * 2, "0")
-    h = F.substring(h, -width * 2, width * 2)
-    return F.unhex(F.concat(*[F.substring(h, 2 * i + 1, 2) for i in reversed(range(width))]))
-
+        chunk = f"shiftrightunsigned({z}, {7 * k})"
+        low = f"({chunk} & 127)"
+        more = f"(shiftrightunsigned({z}, {7 * (k + 1)}) != 0)" if k < 9 else "false"
+        hx = f"lpad(hex(CASE WHEN {more} THEN {low} | 128 ELSE {low} END), 2, '0')"
+        digits.append(hx if k == 0 else f"CASE WHEN {chunk} != 0 THEN {hx} ELSE '' END")
+    return f"unhex(concat({', '.join(digits)}))"
 
-def _double_bytes(d: Column) -> Column:
-    bits = F.reflect(F.lit("java.lang.Double"), F.lit("doubleToRawLongBits"), d.cast("double")).cast("bigint")
-    return _little_endian(bits, 8)
 
+def _little_endian_sql(bits: str, width: int) -> str:
+    h = f"substring(lpad(hex({bits}), {width * 2}, '0'), -{width * 2}, {width * 2})"
+    return f"unhex(concat({', '.join(f'substring({h}, {2 * i + 1}, 2)' for i in reversed(range(width)))}))"
 
-def _float_bytes(d: Column) -> Column:
-    bits = F.reflect(F.lit("java.lang.Float"), F.lit("floatToRawIntBits"), d.cast("float")).cast("bigint")
-    return _little_endian(bits.bitwiseAND(F.lit(0xFFFFFFFF)), 4)
 
-
-def _primitive(t: str, c: Column) -> Column:
+def _primitive_sql(t: str, v: str, z: str | None) -> str:
     if t in ("int", "long"):
-        return zigzag_varint(c)
-    if t == "string":
-        raw = F.encode(c.cast("string"), "UTF-8")
-        return F.concat(zigzag_varint(F.octet_length(raw)), raw)
-    if t == "bytes":
-        raw = c.cast("binary")
-        return F.concat(zigzag_varint(F.octet_length(raw)), raw)
+        return varint_sql(z)
+    if t in ("string", "bytes"):
+        return f"concat({varint_sql(z)}, {v})"
     if t == "boolean":
-        return F.unhex(F.when(c.cast("boolean"), F.lit("01")).otherwise(F.lit("00")))
+        return f"unhex(CASE WHEN CAST({v} AS BOOLEAN) THEN '01' ELSE '00' END)"
     if t == "double":
-        return _double_bytes(c)
+        bits = f"CAST(reflect('java.lang.Double', 'doubleToRawLongBits', CAST({v} AS DOUBLE)) AS BIGINT)"
+        return _little_endian_sql(bits, 8)
     if t == "float":
-        return _float_bytes(c)
+        bits = f"(CAST(reflect('java.lang.Float', 'floatToRawIntBits', CAST({v} AS FLOAT)) AS BIGINT) & 4294967295)"
+        return _little_endian_sql(bits, 4)
     if t == "null":
-        return _empty()
+        return "unhex('')"
     raise AvroError(f"type {t} is not supported by the expression encoder")
 
 
-def field_bytes(node: Any, c: Column) -> Column:
-    """Encode one field value; unions pick the null branch for NULL."""
-    t = node["type"]
-    if t == "union":
-        branches = node["branches"]
-        null_ix = next((i for i, b in enumerate(branches) if b["type"] == "null"), None)
-        others = [(i, b) for i, b in enumerate(branches) if b["type"] != "null"]
-        if len(others) != 1:
-            raise AvroError("only [null, T] unions are supported by the expression encoder")
-        i, b = others[0]
-        value = F.concat(zigzag_varint(F.lit(i)), _primitive(b["type"], c))
-        if null_ix is None:
-            return value
-        return F.when(c.isNull(), zigzag_varint(F.lit(null_ix))).otherwise(value)
-    return _primitive(t, c)
+def _small_varint_sql(n: int) -> str:
+    z = (n << 1) ^ (n >> 63)
+    out = bytearray()
+    while True:
+        if z < 0x80:
+            out.append(z)
+            break
+        out.append((z & 0x7F) | 0x80)
+        z >>= 7
+    return f"X'{out.hex().upper()}'"
 
 
 def is_nullable(node: Any) -> bool:
@@ -142,49 +118,45 @@ def with_encoded(df: DataFrame, schema: str, out: str = "payload") -> DataFrame:
     """Add ``out``: the Avro binary datum of each row under ``schema`` (fields in schema order).
 
     Built in three projections so every per-field value (UTF-8 bytes,
-    zig-zag number, IEEE bits) is computed once and the byte expressions only
-    reference columns; this keeps plans small however many fields a record has.
+    zig-zag number) is computed once and the byte expressions only reference
+    columns; this keeps plans small however many fields a record has.
     """
     fields = record_columns(schema, df.columns)
-    stage1 = {}
-    stage2 = {}
-    pieces: list[Column] = []
+    stage1: dict[str, Column] = {}
+    stage2: dict[str, str] = {}
+    pieces: list[str] = []
     for i, (f, c) in enumerate(fields):
         node = f["type"]
-        nullable_branch = None
+        union = None
         if node["type"] == "union":
             branches = node["branches"]
             null_ix = next((k for k, b in enumerate(branches) if b["type"] == "null"), None)
             others = [(k, b) for k, b in enumerate(branches) if b["type"] != "null"]
             if len(others) != 1:
                 raise AvroError("only [null, T] unions are supported by the expression encoder")
-            nullable_branch = (null_ix, others[0][0])
+            union = (null_ix, others[0][0])
             node = others[0][1]
         t = node["type"]
-        v = f"_v{i}"
-        stage1[v] = c
+        v, z = f"_v{i}", f"_z{i}"
+        if t == "string":
+            stage1[v] = F.encode(c.cast("string"), "UTF-8")
+        elif t == "bytes":
+            stage1[v] = c.cast("binary")
+        else:
+            stage1[v] = c
         if t in ("int", "long"):
-            stage2[f"_z{i}"] = zigzag(F.col(v))
-            body = varint(F.col(f"_z{i}"))
+            stage2[z] = zigzag_sql(v)
         elif t in ("string", "bytes"):
-            stage1[v] = F.encode(c.cast("string"), "UTF-8") if t == "string" else c.cast("binary")
-            stage2[f"_z{i}"] = zigzag(F.octet_length(F.col(v)))
-            body = F.concat(varint(F.col(f"_z{i}")), F.col(v))
-        elif t in ("boolean", "double", "float", "null"):
-            body = _primitive(t, F.col(v))
-        else:
-            raise AvroError(f"type {t} is not supported by the expression encoder")
-        if nullable_branch is not None:
-            null_ix, ix = nullable_branch
-            value = F.concat(zigzag_varint(F.lit(ix)), body)
-            body = value if null_ix is None else F.when(F.col(v).isNull(), zigzag_varint(F.lit(null_ix))).otherwise(value)
+            stage2[z] = zigzag_sql(f"octet_length({v})")
+        body = _primitive_sql(t, v, z if z in stage2 else None)
+        if union is not None:
+            null_ix, ix = union
+            value = f"concat({_small_varint_sql(ix)}, {body})"
+            body = value if null_ix is None else f"CASE WHEN {v} IS NULL THEN {_small_varint_sql(null_ix)} ELSE {value} END"
         pieces.append(body)
-    staged = df.withColumns(stage1).withColumns(stage2) if stage2 else df.withColumns(stage1)
-    encoded = staged.withColumn(out, F.concat(*pieces) if pieces else _empty())
-    return encoded.drop(*stage1.keys(), *stage2.keys())
-
-
-def encode_record(schema: str, available: list[str]) -> Column:
-    """The Avro binary datum of each row as one expression (small records; see :func:`with_encoded`)."""
-    parts = [field_bytes(f["type"], c) for f, c in record_columns(schema, available)]
-    return F.concat(*parts) if parts else _empty()
+    keep = [F.col(f"`{c}`") for c in df.columns]
+    staged = df.select(*keep, *[c.alias(n) for n, c in stage1.items()])
+    if stage2:
+        staged = staged.select(*keep, *[F.col(n) for n in stage1], *[F.expr(e).alias(n) for n, e in stage2.items()])
+    payload = F.expr(f"concat({', '.join(pieces)})") if pieces else _empty()
+    return staged.select(*keep, payload.alias(out))
