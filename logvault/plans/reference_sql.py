@@ -189,6 +189,32 @@ SELECT topic, header_key, count(*)::BIGINT AS records, sum(occ)::BIGINT AS occur
 FROM per GROUP BY ALL
 """
 
+COMPACTED_REPLAY_SQL = """
+WITH r AS (SELECT DISTINCT key, value, "partition", "offset", "timestamp", headers
+           FROM topic_records WHERE topic = 'user-actions'),
+     s AS (SELECT *, sum(coalesce(octet_length(key), 0) + coalesce(octet_length(value), 0))
+                     OVER (PARTITION BY "partition" ORDER BY "offset" DESC) AS newer FROM r),
+     k AS (SELECT * FROM s WHERE "timestamp" >= TIMESTAMPTZ '2025-03-15 00:00:00+00' - INTERVAL 7 DAY
+                           AND newer <= 104857600),
+     m AS (SELECT "partition", key, max("offset") AS mo FROM k WHERE key IS NOT NULL GROUP BY ALL)
+SELECT k."partition", k."offset" AS source_offset, k.key, k.value, k.headers
+FROM k JOIN m ON k."partition" = m."partition" AND k.key = m.key AND k."offset" = m.mo
+WHERE k.value IS NOT NULL
+UNION ALL
+SELECT "partition", "offset" AS source_offset, key, value, headers FROM k WHERE key IS NULL
+"""
+
+START_POSITION_SQL = 'SELECT key, value, topic, "partition", "offset", "timestamp" FROM topic_records'
+
+# Start at the committed positions of group archive-ingest.
+START_POSITION_COMMITTED_SQL = """
+WITH c AS (SELECT topic, "partition", arg_max(committed_offset, (committed_at, committed_offset)) AS pos
+           FROM consumer_commits WHERE group_id = 'archive-ingest' GROUP BY ALL)
+SELECT t.key, t.value, t.topic, t."partition", t."offset", t."timestamp"
+FROM topic_records t LEFT JOIN c ON t.topic = c.topic AND t."partition" = c."partition"
+WHERE c.pos IS NULL OR t."offset" >= c.pos
+"""
+
 STATEMENTS = {
     "row_count": ROW_COUNT_SQL,
     "frame_split": FRAME_SPLIT_SQL,
@@ -212,4 +238,6 @@ STATEMENTS = {
     "replay_resume": REPLAY_RESUME_SQL,
     "latest_schema": LATEST_SCHEMA_SQL,
     "header_census": HEADER_CENSUS_SQL,
+    "compacted_replay": COMPACTED_REPLAY_SQL,
+    "start_position": START_POSITION_SQL,
 }

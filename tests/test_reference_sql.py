@@ -31,6 +31,8 @@ JOBS = {
     "replay_resume": replay.replay_resume,
     "latest_schema": archive.latest_schema,
     "header_census": archive.header_census,
+    "compacted_replay": replay.compacted_replay,
+    "start_position": archive.start_position,
 }
 
 
@@ -39,3 +41,12 @@ JOBS = {
 def test_job_matches_statement(spark, request, name, which):
     tables_dir = request.getfixturevalue(which)
     assert_same(JOBS[name](spark, tables_dir), tables_dir, STATEMENTS[name])
+
+
+@pytest.mark.parametrize("which", ["tiny", "odd"])
+def test_committed_start_matches_statement(spark, request, which):
+    from logvault.plans.reference_sql import START_POSITION_COMMITTED_SQL
+
+    tables_dir = request.getfixturevalue(which)
+    out = archive.start_position(spark, tables_dir, start="committed")
+    assert_same(out, tables_dir, START_POSITION_COMMITTED_SQL)
