@@ -215,6 +215,24 @@ FROM topic_records t LEFT JOIN c ON t.topic = c.topic AND t."partition" = c."par
 WHERE c.pos IS NULL OR t."offset" >= c.pos
 """
 
+_SILVER = """
+  f AS (SELECT file_path, min(arrived_at) AS a FROM landing_json GROUP BY file_path),
+  l AS (SELECT j.* FROM landing_json j JOIN f ON j.file_path = f.file_path AND j.arrived_at = f.a),
+  b AS (SELECT file_path, line_number, line FROM l
+        WHERE NOT regexp_matches(line, '^\\s*$') AND json_valid(line) AND json_type(line) = 'OBJECT'),
+  s AS (SELECT file_path, line_number,
+          CASE WHEN json_type(line, '$.id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(line, '$.id') AS BIGINT) END AS id,
+          CASE WHEN json_type(line, '$.name') = 'VARCHAR' THEN json_extract_string(line, '$.name') END AS name,
+          CASE WHEN json_type(line, '$.date') = 'VARCHAR'
+                    AND regexp_matches(json_extract_string(line, '$.date'), '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+               THEN CAST(try_strptime(json_extract_string(line, '$.date'), '%Y-%m-%d') AS DATE) END AS formatted_date
+        FROM b)
+"""
+
+PARSE_DATE_SQL = f"WITH {_SILVER} SELECT file_path, line_number, id, name, formatted_date FROM s"
+
+DAILY_COUNT_SQL = f"WITH {_SILVER} SELECT formatted_date, count(id)::BIGINT AS daily_count FROM s GROUP BY formatted_date"
+
 STATEMENTS = {
     "row_count": ROW_COUNT_SQL,
     "frame_split": FRAME_SPLIT_SQL,
@@ -240,4 +258,7 @@ STATEMENTS = {
     "header_census": HEADER_CENSUS_SQL,
     "compacted_replay": COMPACTED_REPLAY_SQL,
     "start_position": START_POSITION_SQL,
+    "parse_date": PARSE_DATE_SQL,
+    "daily_count": DAILY_COUNT_SQL,
+    "layered_refresh": DAILY_COUNT_SQL,
 }

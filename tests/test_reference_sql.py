@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from logvault.plans import archive, replay
+from logvault.plans import archive, landing, replay
 from logvault.plans.reference_sql import STATEMENTS
 from tests.compare import assert_same
 
@@ -33,6 +33,9 @@ JOBS = {
     "header_census": archive.header_census,
     "compacted_replay": replay.compacted_replay,
     "start_position": archive.start_position,
+    "parse_date": landing.parse_date,
+    "daily_count": landing.daily_count,
+    "layered_refresh": landing.layered_refresh,
 }
 
 
