@@ -8,10 +8,13 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from logvault.llm.decontamination import contaminated_words
 from logvault.llm.ngram_join import similar_documents
 from logvault.llm.packing import pack_documents
 from logvault.llm.quality import quality_verdicts
+from logvault.llm.sharding import shard_by_bytes
 from logvault.llm.token_count import token_counts
 
 
@@ -42,3 +45,28 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text counts of each document and whether the quality rules keep it."""
     judged = quality_verdicts(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "llr")
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of each document that stand in 13-word windows of benchmark items.
+
+    A document is contaminated when at least a twentieth of its words are hit.
+    """
+    found = contaminated_words(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"), width=13)
+    n_hit = F.size("hits").cast("bigint")
+    return found.select(
+        "doc_id",
+        "n_words",
+        n_hit.alias("n_hit"),
+        F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join(F.array_sort(F.col("items").cast("array<string>")), ","), 256).alias("items_sha256"),
+        ((n_hit > 0) & (20 * n_hit >= F.col("n_words"))).alias("contaminated"),
+    )
+
+
+def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shard and place of each document, in 16 shards of near-equal bytes."""
+    placed = shard_by_bytes(_table(spark, tables_dir, "documents"), shards=16)
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "virtual_slot"
+    )
