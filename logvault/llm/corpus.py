@@ -14,6 +14,7 @@ from logvault.llm.decontamination import contaminated_words
 from logvault.llm.ngram_join import similar_documents
 from logvault.llm.packing import pack_documents
 from logvault.llm.quality import quality_verdicts
+from logvault.llm.repeats import repeated_spans
 from logvault.llm.sharding import shard_by_bytes
 from logvault.llm.token_count import token_counts
 
@@ -70,3 +71,10 @@ def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "virtual_slot"
     )
+
+
+def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes of each document covered by 200-byte strings that the corpus repeats."""
+    found = repeated_spans(_table(spark, tables_dir, "documents"), width=200)
+    removed = F.expr("aggregate(spans, 0L, (n, s) -> n + s[1] - s[0])")
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("bigint").alias("n_spans"), "kept_sha256")

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logvault.llm.components import Written
+from logvault.llm.text_ids import TEXT_ID, with_text_id
 
 #: Everything between words: ASCII other than digits and letters, after lower-casing A-Z.
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -25,13 +26,6 @@ def words_of(text: Column) -> Column:
 
 #: Test terms that are sent to all tasks at once; more are looked up in several passes.
 TERMS_AT_ONCE = 500_000
-#: Identifies a text, so that copies are indexed and searched once.
-TEXT_ID = ["text_a", "text_b"]
-
-
-def _with_id(docs: DataFrame, text: str) -> DataFrame:
-    body = F.coalesce(F.col(text), F.lit(""))
-    return docs.withColumns({"text_a": F.xxhash64(body), "text_b": F.hash(body)})
 
 
 def item_windows(items: DataFrame, key: str, text: str, width: int) -> DataFrame:
@@ -51,7 +45,7 @@ def term_occurrences(docs: DataFrame, text: str, terms: DataFrame, written: Writ
     found = None
     for k in range(passes):
         some = terms.where(F.pmod(F.xxhash64("term"), F.lit(passes)) == k)
-        placed = _with_id(docs, text).select(*TEXT_ID, F.posexplode(words_of(F.col(text))).alias("position", "term"))
+        placed = with_text_id(docs, text).select(*TEXT_ID, F.posexplode(words_of(F.col(text))).alias("position", "term"))
         part = placed.join(F.broadcast(some), "term")
         found = part if found is None else found.unionByName(part)
     return found
@@ -97,7 +91,7 @@ def contaminated_words(
         starts.join(windows, "window").groupBy(*TEXT_ID).agg(F.collect_list(F.struct("start", "phrase", "item")).alias("likely")), "likely"
     )
     exact = (
-        _with_id(docs.select(text), text).join(likely, TEXT_ID)
+        with_text_id(docs.select(text), text).join(likely, TEXT_ID)
         .select(*TEXT_ID, words_of(F.col(text)).alias("words"), "likely")
         .select(*TEXT_ID, F.expr("filter(likely, x -> slice(words, x.start + 1, size(x.phrase)) = x.phrase)").alias("exact"))
         .where("size(exact) > 0")
@@ -109,7 +103,7 @@ def contaminated_words(
         .dropDuplicates(TEXT_ID)
     )
     exact = written(exact, "exact")
-    counted = _with_id(docs, text).select(key, *TEXT_ID, F.size(words_of(F.col(text))).cast("bigint").alias("n_words"))
+    counted = with_text_id(docs, text).select(key, *TEXT_ID, F.size(words_of(F.col(text))).cast("bigint").alias("n_words"))
     item = items.schema[item_key].dataType.simpleString()
     return counted.join(exact, TEXT_ID, "left").select(
         key, "n_words", F.coalesce("hits", F.expr("cast(array() as array<int>)")).alias("hits"), F.coalesce("items", F.expr(f"cast(array() as array<{item}>)")).alias("items")
