@@ -10,6 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logvault.llm.chunk_dedup import repeated_chunks
+from logvault.llm.components import Written
 from logvault.llm.decontamination import contaminated_words
 from logvault.llm.ngram_join import similar_documents
 from logvault.llm.packing import pack_documents
@@ -17,6 +19,8 @@ from logvault.llm.quality import quality_verdicts
 from logvault.llm.repeats import repeated_spans
 from logvault.llm.sharding import shard_by_bytes
 from logvault.llm.token_count import token_counts
+from logvault.llm.toxicity import toxicity_scores
+from logvault.llm.warc import archive_records, read_records
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -44,7 +48,8 @@ def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text counts of each document and whether the quality rules keep it."""
-    judged = quality_verdicts(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    judged = quality_verdicts(documents, _table(spark, tables_dir, "labels"), into="found").select("doc_id", "found.*")
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "llr")
 
 
@@ -78,3 +83,30 @@ def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = repeated_spans(_table(spark, tables_dir, "documents"), width=200)
     removed = F.expr("aggregate(spans, 0L, (n, s) -> n + s[1] - s[0])")
     return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("bigint").alias("n_spans"), "kept_sha256")
+
+
+def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of each document, learnt from two thirds of the labels.
+
+    ``held_out`` marks the third of all keys whose labels are never looked at.
+    """
+    held_out = lambda c: F.crc32(F.col(c).cast("string").cast("binary")) % 3 == 1
+    labels = _table(spark, tables_dir, "labels").where(~held_out("doc_id"))
+    scored = toxicity_scores(_table(spark, tables_dir, "documents"), labels, threshold=0.7)
+    return scored.select("doc_id", F.coalesce(held_out("doc_id"), F.lit(False)).alias("held_out"), "score", "predicted", "evidence")
+
+
+def deduplicated_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes of each document in chunks that an earlier document already holds."""
+    found = repeated_chunks(_table(spark, tables_dir, "documents"))
+    removed = F.expr("aggregate(repeated, 0L, (n, c) -> n + c.size)")
+    return found.select("doc_id", "n_bytes", "n_chunks", F.size("repeated").cast("bigint").alias("n_repeated"), removed.alias("n_removed"))
+
+
+def web_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages to a WARC archive, and list the records read back from it."""
+    archive = Written(spark, "web_archive")(archive_records(_table(spark, tables_dir, "pages")), "records")
+    page = lambda c: F.split(c, ":")[2].cast("bigint")
+    return read_records(archive).select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to")
+    )

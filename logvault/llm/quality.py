@@ -127,23 +127,23 @@ def ngram_weights(docs: DataFrame, trusted: Column, text: str = "text") -> np.nd
     return np.log(target / target.sum()) - np.log(corpus / corpus.sum())
 
 
-def quality_verdicts(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
-    """All columns of ``docs`` with the text counts, ``base_failed``, ``llr`` and ``kept``.
+def quality_verdicts(
+    docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = THRESHOLD, into: str = "_quality"
+) -> DataFrame:
+    """``docs`` with one more column: a struct of the text counts, base_failed, llr and kept.
 
     ``labels`` (key, quality) names trusted documents with quality 1; at most TRUSTED_ROWS
     of them, chosen by hash, form the target model. A NULL or wordless text counts zero
-    words and fails the base rules. Repeated rows are judged alike. Columns of ``docs``
-    that bear the name of a result column are replaced.
+    words and fails the base rules. Repeated rows are judged alike.
     """
     trusted = (
         labels.where("quality = 1").select(F.col(key).alias("_trusted")).where("_trusted is not null").distinct()
         .orderBy(F.xxhash64("_trusted"), "_trusted").limit(TRUSTED_ROWS)
     )
-    marked = docs.select(F.col(key), F.col(text)).join(F.broadcast(trusted), F.col(key) == F.col("_trusted"), "left")
+    marked = docs.select(key, text).join(F.broadcast(trusted), F.col(key) == F.col("_trusted"), "left")
     weights = ngram_weights(marked, F.col("_trusted").isNotNull(), text).astype(np.float32)
-    results = [*COUNTS, "base_failed", "llr", "kept"]
-    docs = docs.select(*[c for c in docs.columns if c.lower() not in results])
     at = docs.columns.index(text)
+    names = [*COUNTS, "base_failed", "llr", "kept"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -155,8 +155,8 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame, key: str = "doc_id", te
                 failed = (counts[0] < 50) | (100 * counts[4] > 50 * counts[0])
                 found = [*(pa.array(c, pa.int64()) for c in counts), pa.array(failed), pa.array(llr), pa.array(~failed & (llr >= threshold))]
                 rows = batch.slice(first, n)
-                yield pa.RecordBatch.from_arrays([*rows.columns, *found], [*rows.schema.names, *results])
+                yield pa.RecordBatch.from_arrays([*rows.columns, pa.StructArray.from_arrays(found, names)], [*rows.schema.names, into])
 
     kinds = [LongType()] * len(COUNTS) + [BooleanType(), DoubleType(), BooleanType()]
-    schema = StructType([*docs.schema.fields, *map(StructField, results, kinds)])
-    return docs.mapInArrow(run, schema)
+    found = StructField(into, StructType(list(map(StructField, names, kinds))))
+    return docs.mapInArrow(run, StructType([*docs.schema.fields, found]))

@@ -146,12 +146,12 @@ def _answer(bucket: pd.DataFrame) -> pd.DataFrame:
     a, b, marks = text_a[keep], text_b[keep], place[keep] << 2 | known[keep]
     cuts = np.append(np.flatnonzero(np.append(True, (a[1:] != a[:-1]) | (b[1:] != b[:-1]))[: len(a)]), len(a))
     parts = [marks[i:j].tobytes() for i, j in zip(cuts[:-1], cuts[1:])]
-    return pd.DataFrame({"text_a": a[cuts[:-1]], "text_b": b[cuts[:-1]], "marks": parts})
+    return pd.DataFrame({"_text_a": a[cuts[:-1]], "_text_b": b[cuts[:-1]], "marks": parts})
 
 
 def _known(asked: DataFrame) -> DataFrame:
     """(text id, marks): all answers on each text that has any."""
-    answers = asked.groupBy("bucket").applyInPandas(_answer, "text_a bigint, text_b int, marks binary")
+    answers = asked.groupBy("bucket").applyInPandas(_answer, "_text_a bigint, _text_b int, marks binary")
     return answers.groupBy(*TEXT_ID).agg(F.collect_list("marks").alias("marks"))
 
 
@@ -211,6 +211,21 @@ def covered(data: np.ndarray, phrases: Phrases, begin: int, whole: np.ndarray, w
     return np.flatnonzero(inside[1:] != inside[:-1]).reshape(-1, 2)
 
 
+def whole_characters(data: np.ndarray, spans: np.ndarray) -> str:
+    """The text without its spans; characters that a span cuts through stay."""
+    head = np.append((data & 0xC0) != 0x80, True)
+    kept, last = [], 0
+    for a, b in spans.tolist():
+        while not head[a]:
+            a += 1
+        while not head[b]:
+            b -= 1
+        if a < b:
+            kept.append(data[last:a].tobytes())
+            last = b
+    return b"".join([*kept, data[last:].tobytes()]).decode()
+
+
 def _cut_texts(shared: DataFrame, width: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -225,25 +240,19 @@ def _cut_texts(shared: DataFrame, width: int) -> DataFrame:
                     spans = covered(own, p, offsets[row], whole, np.unique(windows[(windows & WHOLE) > 0] >> 2), width)
                     edges = [0, *spans.ravel().tolist(), len(own)]
                     kept = b"".join(own[a:b].tobytes() for a, b in zip(edges[::2], edges[1::2]))
-                    out.append((spans.tolist(), sha256(kept).hexdigest()))
-            spans, digests = zip(*out) if out else ((), ())
+                    out.append((spans.tolist(), sha256(kept).hexdigest(), whole_characters(own, spans)))
+            spans, digests, texts = zip(*out) if out else ((), (), ())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(spans, pa.list_(pa.list_(pa.int64()))), pa.array(digests, pa.string())],
-                [*TEXT_ID, "spans", "kept_sha256"],
+                [batch.column(0), batch.column(1), pa.array(spans, pa.list_(pa.list_(pa.int64()))), pa.array(digests, pa.string()), pa.array(texts, pa.string())],
+                [*TEXT_ID, "spans", "kept_sha256", "kept"],
             )
 
-    return shared.mapInArrow(run, "text_a bigint, text_b int, spans array<array<bigint>>, kept_sha256 string")
-
+    return shared.mapInArrow(run, "_text_a bigint, _text_b int, spans array<array<bigint>>, kept_sha256 string, kept string")
 
-def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 200) -> DataFrame:
-    """(key, text id, n_bytes, spans, kept_sha256) of every row of ``docs``.
 
-    ``spans`` are the (start, stop) byte runs covered by ``width``-byte strings that start
-    elsewhere too, in the same text or another; strings never go past a text's end. The
-    digest is that of the remaining bytes. NULL counts as empty, shorter texts have no
-    spans, and of repeated rows all bytes are repeated once they are long enough.
-    """
-    written = Written(docs.sparkSession, "repeated_spans")
+def repeated_texts(docs: DataFrame, key: str, text: str, width: int) -> DataFrame:
+    """(text id, spans, kept_sha256, kept) of each distinct text that holds repeated strings."""
+    written = Written(docs.sparkSession, "repeated_texts")
     docs = docs.select(key, text)
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     phrases = int(total // (width - ANCHOR) * 2 // BUCKET_ITEMS) + 1
@@ -252,18 +261,38 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", wid
     # One row stands for all copies of a text.
     rows = with_text_id(docs.where(F.octet_length(text) >= width), text)
     one = rows.groupBy(*TEXT_ID).agg(F.min(key).alias("_one")).join(known, TEXT_ID)
-    one = one.select("_one", F.col("text_a").alias("_a"), F.col("text_b").alias("_b"), "marks")
-    match = F.col(key).eqNullSafe(F.col("_one")) & (F.col("text_a") == F.col("_a")) & (F.col("text_b") == F.col("_b"))
+    one = one.select("_one", F.col("_text_a").alias("_a"), F.col("_text_b").alias("_b"), "marks")
+    match = F.col(key).eqNullSafe(F.col("_one")) & (F.col("_text_a") == F.col("_a")) & (F.col("_text_b") == F.col("_b"))
     shared = written(rows.join(one, match).select(*TEXT_ID, F.col(text).alias("text"), "marks"), "shared")
 
     open_phrases = shared.select(F.sum(F.expr("aggregate(marks, 0L, (n, m) -> n + octet_length(m) div 8)"))).first()[0] or 0
     windows = int(open_phrases * (width - ANCHOR) // 2 // BUCKET_ITEMS) + 1
     repeated = written(_known(_compare_windows(shared, width, windows)), "windows")
     found = _cut_texts(shared.join(repeated.withColumnRenamed("marks", "windows"), TEXT_ID, "left"), width)
-    found = written(found.where("size(spans) > 0").dropDuplicates(TEXT_ID), "spans")
+    return written(found.where("size(spans) > 0").dropDuplicates(TEXT_ID), "spans")
+
 
+def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 200) -> DataFrame:
+    """(key, text id, n_bytes, spans, kept_sha256) of every row of ``docs``.
+
+    ``spans`` are the (start, stop) byte runs covered by ``width``-byte strings that start
+    elsewhere too, in the same text or another; strings never go past a text's end. The
+    digest is that of the remaining bytes. NULL counts as empty, shorter texts have no
+    spans, and of repeated rows all bytes are repeated once they are long enough.
+    """
+    found = repeated_texts(docs, key, text, width)
     body = F.coalesce(F.col(text), F.lit(""))
     plain = with_text_id(docs, text).select(key, *TEXT_ID, F.octet_length(body).cast("bigint").alias("n_bytes"), F.sha2(body.cast("binary"), 256).alias("_sha"))
     return plain.join(found, TEXT_ID, "left").select(
         key, *TEXT_ID, "n_bytes", F.coalesce("spans", F.expr("cast(array() as array<array<bigint>>)")).alias("spans"), F.coalesce("kept_sha256", "_sha").alias("kept_sha256")
     )
+
+
+def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 200) -> DataFrame:
+    """``docs`` with the repeated strings cut out of its texts, every other column as it was.
+
+    Characters that a string's end cuts through stay whole. NULL texts stay NULL.
+    """
+    found = repeated_texts(docs, key, text, width).select(*TEXT_ID, F.col("kept").alias("_kept"))
+    cut = with_text_id(docs, text).join(found, TEXT_ID, "left").withColumn(text, F.coalesce("_kept", text))
+    return cut.select(docs.columns)

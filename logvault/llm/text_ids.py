@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: 96 bits that are equal for equal texts; NULL counts as an empty text.
-TEXT_ID = ["text_a", "text_b"]
+TEXT_ID = ["_text_a", "_text_b"]
 
 
 def with_text_id(docs: DataFrame, text: str) -> DataFrame:
     body = F.coalesce(F.col(text), F.lit(""))
-    return docs.withColumns({"text_a": F.xxhash64(body), "text_b": F.hash(body)})
+    return docs.withColumns(dict(zip(TEXT_ID, (F.xxhash64(body), F.hash(body)))))
