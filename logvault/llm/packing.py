@@ -22,9 +22,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logvault.llm.components import Written
+from logvault.llm.worker import per_worker
 
 #: Words whose tokens one worker remembers; it then starts anew.
-REMEMBERED = 800_000
+REMEMBERED = 1_200_000
 _LETTERS = "a-z\xaa\xb5\xba\xdf-\xf6\xf8-\xff"
 #: In lower-case Latin-1 text without apostrophes, letters and other signs never merge.
 LATIN = re.compile(f"[{_LETTERS}]+|[^ \n\r\t{_LETTERS}]+")
@@ -67,9 +68,10 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, length: int, key: str, te
 
     ``slice`` and ``rank`` number the pieces of one length within the task that made them.
     """
+    vocabulary = crc32(tokenizer_json.encode())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, seen = WordTokens(tokenizer_json), np.zeros(length + 1, dtype=np.int64).tolist()
+        words, seen = per_worker(f"words_{vocabulary}", lambda: WordTokens(tokenizer_json)), np.zeros(length + 1, dtype=np.int64).tolist()
         part = TaskContext.get().partitionId()
         for batch in batches:
             rows, found = [], []
