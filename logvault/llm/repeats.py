@@ -62,8 +62,9 @@ def parse(data: np.ndarray, offsets: np.ndarray, width: int, sums: np.ndarray) -
         reach += step
     trigger = np.int64(0xFFFFFFFF) - (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
 
-    row = np.searchsorted(offsets, np.arange(windows), side="right") - 1
-    whole = np.arange(windows) + width <= offsets[row + 1]
+    size = np.diff(offsets)
+    row = np.repeat(np.arange(len(size)), size)[:windows]
+    whole = at[:windows] + width <= np.repeat(offsets[1:], size)[:windows]
     fresh = np.ones(windows + 1, dtype=bool)
     fresh[1:-1] = (trigger[1:] != trigger[:-1]) | (row[1:] != row[:-1]) | (whole[1:] != whole[:-1])
     edges = np.flatnonzero(fresh)
@@ -77,6 +78,8 @@ def parse(data: np.ndarray, offsets: np.ndarray, width: int, sums: np.ndarray) -
 
 #: Phrases or windows per bucket when they are counted over the corpus.
 BUCKET_ITEMS = 2_000_000
+#: Windows that one task asks about at a time.
+ASKED_WINDOWS = 500_000
 #: What is known of a phrase: it stands twice; its windows must be compared.
 WHOLE, COMPARE = 1, 2
 #: States of a counted item besides its count of 0 to 2: compare it; nothing left to ask.
@@ -127,7 +130,7 @@ def _ask(trigger, digest, text_a, text_b, place, buckets: int) -> pa.RecordBatch
 
 
 def _answer(bucket: pd.DataFrame) -> pd.DataFrame:
-    """What is known of each item, gathered per text as place * 4 + knowledge."""
+    """What is known of each item, as place * 4 + knowledge, dealt out again by text."""
     kinds = {"trigger": np.uint64, "digest": np.uint64, "state": np.int8, "text_a": np.int64, "text_b": np.int32, "place": np.int64}
     trigger, digest, state, text_a, text_b, place = (np.frombuffer(b"".join(bucket[c]), t) for c, t in kinds.items())
     known = np.where(state & SETTLED, WHOLE, 0).astype(np.int64)
@@ -141,22 +144,32 @@ def _answer(bucket: pd.DataFrame) -> pd.DataFrame:
     leads[first] = True
     known[ask] = np.where(twice[at], WHOLE, 0) | np.where(compare & (leads | ~twice[at]), COMPARE, 0)
 
-    keep = np.flatnonzero((known > 0) & (place >= 0))
-    keep = keep[np.lexsort((text_b[keep], text_a[keep]))]
-    a, b, marks = text_a[keep], text_b[keep], place[keep] << 2 | known[keep]
+    keep = (known > 0) & (place >= 0)
+    answer = {"text_a": text_a[keep], "text_b": text_b[keep], "marks": place[keep] << 2 | known[keep]}
+    parts = int(bucket["buckets"].iloc[0])
+    part = (T.mix(answer["text_a"].view(np.uint64)) % np.uint64(parts)).astype(np.int32)
+    order = np.argsort(part, kind="stable")
+    cuts = np.searchsorted(part[order], np.arange(parts + 1))
+    return pd.DataFrame({"part": np.arange(parts), **{k: [v[order[a:b]].tobytes() for a, b in zip(cuts[:-1], cuts[1:])] for k, v in answer.items()}})
+
+
+def _gather(part: pd.DataFrame) -> pd.DataFrame:
+    """One row per text with all its marks."""
+    a, b, marks = (np.frombuffer(b"".join(part[c]), t) for c, t in (("text_a", np.int64), ("text_b", np.int32), ("marks", np.int64)))
+    order = np.lexsort((marks, b, a))
+    a, b, marks = a[order], b[order], marks[order]
     cuts = np.append(np.flatnonzero(np.append(True, (a[1:] != a[:-1]) | (b[1:] != b[:-1]))[: len(a)]), len(a))
-    parts = [marks[i:j].tobytes() for i, j in zip(cuts[:-1], cuts[1:])]
-    return pd.DataFrame({"_text_a": a[cuts[:-1]], "_text_b": b[cuts[:-1]], "marks": parts})
+    return pd.DataFrame({"_text_a": a[cuts[:-1]], "_text_b": b[cuts[:-1]], "marks": [marks[i:j].tobytes() for i, j in zip(cuts[:-1], cuts[1:])]})
 
 
-def _known(asked: DataFrame) -> DataFrame:
+def _known(asked: DataFrame, buckets: int) -> DataFrame:
     """(text id, marks): all answers on each text that has any."""
-    answers = asked.groupBy("bucket").applyInPandas(_answer, "_text_a bigint, _text_b int, marks binary")
-    return answers.groupBy(*TEXT_ID).agg(F.collect_list("marks").alias("marks"))
+    answers = asked.withColumn("buckets", F.lit(buckets)).groupBy("bucket").applyInPandas(_answer, "part int, text_a binary, text_b binary, marks binary")
+    return answers.groupBy("part").applyInPandas(_gather, "_text_a bigint, _text_b int, marks binary")
 
 
 def _marks(value) -> np.ndarray:
-    return np.frombuffer(b"".join(value.as_py() or []), np.int64)
+    return np.frombuffer(value.as_py() or b"", np.int64)
 
 
 def _parse_phrases(docs: DataFrame, text: str, width: int, buckets: int) -> DataFrame:
@@ -181,7 +194,12 @@ def _compare_windows(shared: DataFrame, width: int, buckets: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             text_a, text_b, marks = batch.column(0).to_numpy(), batch.column(1).to_numpy(), batch.column(3)
-            found = []
+            found, held = [], 0
+
+            def ask() -> pa.RecordBatch:
+                digest, row, place = (np.concatenate(c) for c in zip(*found))
+                return _ask(digest, digest, text_a[row], text_b[row], place, buckets)
+
             for first, data, offsets in T.passes(batch.column(2)):
                 sums = T.prefix_hash(data)
                 p = parse(data, offsets, width, sums)
@@ -193,9 +211,12 @@ def _compare_windows(shared: DataFrame, width: int, buckets: int) -> DataFrame:
                     if len(at):
                         window = np.repeat(p.start[at] - np.cumsum(size) + size, size) + np.arange(size.sum())
                         found.append((T.stretch_hash(sums, window, window + width), np.full(len(window), first + row), window - offsets[row]))
+                        held += len(window)
+                if held > ASKED_WINDOWS:
+                    yield ask()
+                    found, held = [], 0
             if found:
-                digest, row, place = (np.concatenate(c) for c in zip(*found))
-                yield _ask(digest, digest, text_a[row], text_b[row], place, buckets)
+                yield ask()
 
     return shared.mapInArrow(run, ITEM)
 
@@ -256,7 +277,7 @@ def repeated_texts(docs: DataFrame, key: str, text: str, width: int) -> DataFram
     docs = docs.select(key, text)
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     phrases = int(total // (width - ANCHOR) * 2 // BUCKET_ITEMS) + 1
-    known = written(_known(_parse_phrases(docs, text, width, phrases)), "phrases")
+    known = written(_known(_parse_phrases(docs, text, width, phrases), phrases), "phrases")
 
     # One row stands for all copies of a text.
     rows = with_text_id(docs.where(F.octet_length(text) >= width), text)
@@ -265,9 +286,9 @@ def repeated_texts(docs: DataFrame, key: str, text: str, width: int) -> DataFram
     match = F.col(key).eqNullSafe(F.col("_one")) & (F.col("_text_a") == F.col("_a")) & (F.col("_text_b") == F.col("_b"))
     shared = written(rows.join(one, match).select(*TEXT_ID, F.col(text).alias("text"), "marks"), "shared")
 
-    open_phrases = shared.select(F.sum(F.expr("aggregate(marks, 0L, (n, m) -> n + octet_length(m) div 8)"))).first()[0] or 0
+    open_phrases = shared.select(F.sum(F.expr("octet_length(marks) div 8"))).first()[0] or 0
     windows = int(open_phrases * (width - ANCHOR) // 2 // BUCKET_ITEMS) + 1
-    repeated = written(_known(_compare_windows(shared, width, windows)), "windows")
+    repeated = written(_known(_compare_windows(shared, width, windows), windows), "windows")
     found = _cut_texts(shared.join(repeated.withColumnRenamed("marks", "windows"), TEXT_ID, "left"), width)
     return written(found.where("size(spans) > 0").dropDuplicates(TEXT_ID), "spans")
 
