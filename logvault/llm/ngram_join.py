@@ -38,9 +38,11 @@ SAMPLE_TOP_BYTE = 64
 SAMPLED = np.uint64(SAMPLE_TOP_BYTE << 56)
 #: A shingle in this many documents or more counts as hot; hot ones sort last, by hash.
 HOT = 64
+#: State of a posting that only says that its shingle is hot.
+VOTE = -1
 #: Counted shingles per bucket, and shingles per block of a large family.
 BUCKET_SHINGLES = 2_000_000
-BLOCK_SHINGLES = 1_500_000
+BLOCK_SHINGLES = 400_000
 
 SETS = "n_shingles bigint, set_a bigint, set_b bigint, n_sampled bigint"
 
@@ -79,9 +81,9 @@ def _sums(values: np.ndarray, at: np.ndarray) -> np.ndarray:
 
 
 def _read_sets(docs: DataFrame, key: str, text: str, width: int, percent: int, whole: bool) -> DataFrame:
-    """(key, size and digest of the set, shingles) per row.
+    """(key, sizes, shingles, node) per row.
 
-    The 128-bit digest is the same for equal sets. ``shingles`` holds all of them, or the
+    ``node`` is a 64-bit digest of the set, the same for equal sets. ``shingles`` holds all of them, or the
     sampled ones, and more in hash order where a link may need more.
     """
     salt = np.uint64(0x5851F42D4C957F2D)
@@ -109,10 +111,11 @@ def _read_sets(docs: DataFrame, key: str, text: str, width: int, percent: int, w
                 row += len(size)
 
     kind = docs.schema[key].dataType.simpleString()
-    return docs.select(F.col(key).alias("key"), text).mapInArrow(run, f"key {kind}, {SETS}, shingles binary")
+    sets = docs.select(F.col(key).alias("key"), text).mapInArrow(run, f"key {kind}, {SETS}, shingles binary")
+    return sets.withColumn("node", F.xxhash64("n_shingles", "set_a", "set_b")).drop("set_a", "set_b")
 
 
-def _postings(classes: DataFrame, buckets: int) -> DataFrame:
+def _postings(rows: DataFrame, buckets: int) -> DataFrame:
     """Deal (shingle, class) postings out to buckets by shingle, packed into arrays.
 
     A shingle that one batch already finds hot is settled there: it sends one vote and
@@ -121,11 +124,12 @@ def _postings(classes: DataFrame, buckets: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [np.frombuffer(x, np.uint64) for x in batch.column(1).to_pylist()]
-            if not sets:
+            if not batch.num_rows:
                 continue
+            nodes, first = np.unique(batch.column(0).to_numpy(), return_index=True)
+            sets = [np.frombuffer(x, np.uint64) for x in batch.column(1).take(pa.array(first)).to_pylist()]
             shingle = np.concatenate(sets)
-            node = np.repeat(batch.column(0).to_numpy(), [len(s) for s in sets])
+            node = np.repeat(nodes, [len(s) for s in sets])
             order = np.argsort(shingle, kind="stable")
             shingle, node = shingle[order], node[order]
             _, first, count = np.unique(shingle, return_index=True, return_counts=True)
@@ -134,8 +138,8 @@ def _postings(classes: DataFrame, buckets: int) -> DataFrame:
             bucket = (T.mix(shingle) % np.uint64(buckets)).astype(np.int32)
             bucket[hot] = (T.mix(node[hot].view(np.uint64)) % np.uint64(buckets)).astype(np.int32)
             votes = first[count >= HOT]
-            shingle, node = np.concatenate([shingle, shingle[votes]]), np.concatenate([node, np.full(len(votes), -1)])
-            settled = np.concatenate([settled, np.full(len(votes), HOT, np.int32)])
+            shingle, node = np.concatenate([shingle, shingle[votes]]), np.concatenate([node, node[votes]])
+            settled = np.concatenate([settled, np.full(len(votes), VOTE, np.int32)])
             bucket = np.concatenate([bucket, (T.mix(shingle[len(hot) :]) % np.uint64(buckets)).astype(np.int32)])
             order = np.argsort(bucket, kind="stable")
             cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
@@ -145,18 +149,21 @@ def _postings(classes: DataFrame, buckets: int) -> DataFrame:
                 ["bucket", "shingle", "node", "settled"],
             )
 
-    return classes.select("node", "shingles").mapInArrow(run, "bucket int, shingle binary, node binary, settled binary")
+    return rows.select("node", "shingles").mapInArrow(run, "bucket int, shingle binary, node binary, settled binary")
 
 
 def _shared(bucket: pd.DataFrame) -> pd.DataFrame:
     """Postings of shingles that two classes or more have, with the count up to HOT."""
     shingle, node, settled = (np.frombuffer(b"".join(bucket[c]), t) for c, t in (("shingle", np.uint64), ("node", np.int64), ("settled", np.int32)))
-    ask = (settled == 0) | (node < 0)
-    _, place = np.unique(shingle[ask], return_inverse=True)
-    total = np.bincount(place, weights=np.where(node[ask] < 0, HOT, 1)).astype(np.int64)
+    ask = np.flatnonzero(settled <= 0)
+    ask = ask[np.lexsort((node[ask], shingle[ask]))]
+    fresh = np.append(True, (shingle[ask][1:] != shingle[ask][:-1]) | (node[ask][1:] != node[ask][:-1]))[: len(ask)]
+    group = np.cumsum(np.append(True, shingle[ask][1:] != shingle[ask][:-1])[: len(ask)]) - 1
+    total = np.bincount(group, weights=np.where(settled[ask] == VOTE, HOT, fresh)).astype(np.int64)
     count = settled.astype(np.int64)
-    count[ask] = np.minimum(total[place], HOT)
-    keep = (node >= 0) & (count > 1)
+    count[ask] = np.minimum(total[group], HOT)
+    keep = count > 1
+    keep[ask] &= settled[ask] == 0
     return pd.DataFrame({"node": node[keep], "shingle": shingle[keep].view(np.int64), "seen": count[keep].astype(np.int32)})
 
 
@@ -239,21 +246,18 @@ def similar_documents(
     spark = docs.sparkSession
     written = Written(spark, "similar_documents")
     rows = _read_sets(docs, key, text, width, percent, whole=False)
-    rows = written(rows.withColumn("node", F.monotonically_increasing_id()), "sets")
-    same_set = ["n_shingles", "set_a", "set_b"]
-    classes = written(
-        rows.where("n_shingles > 0").groupBy(*same_set).agg(F.min("node").alias("node"), F.min("key").alias("head")), "classes"
-    )
+    rows = written(rows, "sets")
+    classes = rows.where("n_shingles > 0").groupBy("node", "n_shingles", "n_sampled").agg(F.min("key").alias("head"))
+    classes = written(classes, "classes")
 
     total = rows.agg(F.sum(F.octet_length("shingles") / 8)).first()[0] or 0
-    firsts = rows.select("node", "shingles").join(classes.select("node"), "node", "left_semi")
     shared = written(
-        _postings(firsts, int(total // BUCKET_SHINGLES) + 1)
+        _postings(rows.where("n_shingles > 0"), int(total // BUCKET_SHINGLES) + 1)
         .groupBy("bucket")
         .applyInPandas(_shared, "node bigint, shingle bigint, seen int"),
         "shared",
     )
-    family = components(_meetings(rows, shared, percent), written)
+    family = components(_meetings(classes, shared, percent), written)
     members = written(
         family.select("node", F.col("component").alias("family")).join(classes, "node"), "members"
     )
@@ -262,13 +266,13 @@ def similar_documents(
     head = joined.groupBy("component").agg(F.min("head").alias("component_id"))
     head = joined.join(head, "component").select("node", "component_id")
 
-    named = classes.join(head, "node", "left").select(*same_set, F.coalesce("component_id", "head").alias("component_id"))
-    return rows.join(named, same_set, "left").select(
+    named = classes.join(head, "node", "left").select("node", F.coalesce("component_id", "head").alias("component_id"))
+    return rows.join(named, "node", "left").select(
         F.col("key").alias(key), "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("key")).alias("component_id")
     )
 
 
-def _meetings(rows: DataFrame, shared: DataFrame, percent: int) -> DataFrame:
+def _meetings(classes: DataFrame, shared: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) between classes that share a shingle which a linked pair would share.
 
     Shingles have one order for all documents: sampled ones first, rarest first. A set of
@@ -279,9 +283,9 @@ def _meetings(rows: DataFrame, shared: DataFrame, percent: int) -> DataFrame:
     spare = f"(n_shingles * {100 - percent} div 100)"
     per_class = (
         shared.groupBy("node")
-        .agg(F.sort_array(F.collect_list(order)).alias("own"), F.count(F.when(sampled, 1)).alias("n_shared"))
-        .join(rows.select("node", "n_shingles", "n_sampled"), "node")
-        .withColumn("alone", F.col("n_sampled") - F.col("n_shared"))
+        .agg(F.sort_array(F.collect_set(order)).alias("own"))
+        .join(classes, "node")
+        .withColumn("alone", F.expr("n_sampled - size(filter(own, x -> not x.late))"))
         .where(f"alone <= {spare}")
     )
     first = per_class.select("node", F.explode(F.expr(f"slice(own.shingle, 1, int({spare} + 1 - alone))")).alias("shingle"))
@@ -294,13 +298,13 @@ def _search_families(docs: DataFrame, key: str, text: str, width: int, percent:
     sizes = members.groupBy("family").agg(F.sum("n_shingles").alias("family_shingles"))
     batches = int((sizes.agg(F.sum("family_shingles")).first()[0] or 0) // BLOCK_SHINGLES) + 1
     members = members.join(sizes, "family").withColumn("blocks", F.expr(f"int(family_shingles div {BLOCK_SHINGLES}) + 1"))
-    heads = members.select(F.col("head").alias("_head")).distinct()
+    # Heads grow with the corpus, so they are joined by a shuffle at every size.
+    heads = members.select(F.col("head").alias("_head")).distinct().hint("merge")
     texts = docs.select(key, text).join(heads, F.col(key).eqNullSafe(F.col("_head")), "left_semi")
     sets = _read_sets(texts, key, text, width, percent, whole=True)
-    same_set = ["n_shingles", "set_a", "set_b"]
     # Small families share a group; a large one is cut into blocks that meet in pairs.
     dealt = (
-        sets.join(members, same_set)
+        sets.select("key", "node", "shingles").join(members, "node")
         .where(F.col("key").eqNullSafe(F.col("head")))
         .withColumn("own", F.expr("int(pmod(xxhash64(node), blocks))"))
         .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
