@@ -41,7 +41,7 @@ HOT = 64
 #: State of a posting that only says that its shingle is hot.
 VOTE = -1
 #: Counted shingles per bucket, and shingles per block of a large family.
-BUCKET_SHINGLES = 2_000_000
+BUCKET_SHINGLES = 1_000_000
 BLOCK_SHINGLES = 400_000
 
 SETS = "n_shingles bigint, set_a bigint, set_b bigint, n_sampled bigint"

@@ -25,7 +25,7 @@ from logvault.llm.components import Written
 from logvault.llm.worker import per_worker
 
 #: Words whose tokens one worker remembers; it then starts anew.
-REMEMBERED = 1_200_000
+REMEMBERED = 700_000
 _LETTERS = "a-z\xaa\xb5\xba\xdf-\xf6\xf8-\xff"
 #: In lower-case Latin-1 text without apostrophes, letters and other signs never merge.
 LATIN = re.compile(f"[{_LETTERS}]+|[^ \n\r\t{_LETTERS}]+")

@@ -77,7 +77,7 @@ def parse(data: np.ndarray, offsets: np.ndarray, width: int, sums: np.ndarray) -
 
 
 #: Phrases or windows per bucket when they are counted over the corpus.
-BUCKET_ITEMS = 2_000_000
+BUCKET_ITEMS = 1_000_000
 #: Windows that one task asks about at a time.
 ASKED_WINDOWS = 500_000
 #: What is known of a phrase: it stands twice; its windows must be compared.
