@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logvault.operators.envelope import stop_where
 from logvault import schemas as S
 from logvault.functions import avro, codecs
 from logvault.functions.frames import frame_columns, has_frame, key_text, payload, schema_id
@@ -125,7 +126,7 @@ def apply_mode(df: DataFrame, mode: str, ok_statuses=(S.OK, S.TOMBSTONE)) -> Dat
             F.col("decode_status"),
             F.coalesce(F.col("decode_error"), F.lit("")),
         )
-        return df.withColumn("decode_status", F.when(bad, F.raise_error(msg)).otherwise(F.col("decode_status")))
+        return stop_where(df, bad, msg)
     return df
 
 
@@ -167,9 +168,7 @@ def decode_typed(df: DataFrame, snap: RegistrySnapshot, schema_id_value: int, mo
             F.col("offset").cast("string"),
             F.col("decode_error"),
         )
-        out = out.withColumn(
-            "parsedValue", F.when(F.col("decode_error").isNotNull(), F.raise_error(msg)).otherwise(F.col("parsedValue"))
-        )
+        out = stop_where(out, F.col("decode_error").isNotNull(), msg)
     elif mode.upper() != "PERMISSIVE":
         raise ValueError("mode must be FAILFAST or PERMISSIVE")
     return out.select(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logvault import schemas as S
@@ -17,6 +17,14 @@ from logvault.functions.frames import (
 )
 
 
+def stop_where(df: DataFrame, bad: Column, message: Column) -> DataFrame:
+    """``df``, failing the job on the first row for which ``bad`` is true.
+
+    The check is a filter, so it also runs when a query counts rows or reads other columns.
+    """
+    return df.filter(F.when(bad, F.raise_error(message).cast("boolean")).otherwise(True))
+
+
 def text_cast(df: DataFrame, columns=("key",)) -> DataFrame:
     """Cast binary columns to UTF-8 text in place (the cast stays in the JVM)."""
     return df.withColumns({c: key_text(c) for c in columns})

@@ -159,7 +159,8 @@ def approx_distinct_keys(envelopes: DataFrame, lg_config_k: int = 14) -> DataFra
     The exact record count is a separate two-level aggregate: mixed with a
     DISTINCT count, Spark would keep one sketch per (partition, offset).
     """
-    sketch = F.hll_sketch_estimate(F.hll_sketch_agg(F.col("key"), lg_config_k))
+    # The sketch skips empty values, so a fixed byte goes before each key.
+    sketch = F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.expr("X'01'"), F.col("key").cast("binary")), lg_config_k))
     keys = envelopes.groupBy("topic", "partition").agg(F.coalesce(sketch, F.lit(0)).cast("bigint").alias("keys_estimate"))
     recs = envelopes.select("topic", "partition", "offset").distinct().groupBy("topic", "partition").agg(
         F.count(F.lit(1)).alias("records")

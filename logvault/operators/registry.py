@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from logvault.operators.envelope import stop_where
 from logvault.functions import avro
 from logvault.functions.frames import schema_id
 
@@ -111,13 +112,8 @@ def latest_schema(registry: DataFrame, topic: str, record_names=RECORD_NAMES, fa
         F.col("l.schema").alias("latest_schema"),
     )
     if fail:
-        out = out.withColumn(
-            "latest_version",
-            F.when(
-                F.col("latest_version").isNull(),
-                F.raise_error(F.concat(F.lit("no schema registered for subject "), F.col("subject"))),
-            ).otherwise(F.col("latest_version")),
-        )
+        message = F.concat(F.lit("no schema registered for subject "), F.col("subject"))
+        out = stop_where(out, F.col("latest_version").isNull(), message)
     return out
 
 

@@ -36,8 +36,10 @@ def landing_stream(spark: SparkSession, lines: DataFrame, table: str, files: str
     def write(batch: DataFrame, batch_id: int) -> None:
         first = landing.first_arrivals(batch)
         if path_exists(spark, files):
-            seen = spark.read.parquet(files).filter(F.col("batch_id") != batch_id).select("file_path")
-            first = first.join(seen, "file_path", "left_anti")
+            # A file may come in several batches: lines of its recorded first arrival still count.
+            seen = spark.read.parquet(files).filter(F.col("batch_id") != batch_id)
+            seen = seen.groupBy("file_path").agg(F.min("arrived_at").alias("first_arrival"))
+            first = first.join(seen, "file_path", "left").filter("first_arrival is null or arrived_at <=> first_arrival").drop("first_arrival")
         first = first.persist()
         try:
             first.select("file_path", "arrived_at").distinct().write.mode("overwrite").parquet(f"{files}/batch_id={batch_id}")

@@ -94,7 +94,7 @@ ints = st.integers(min_value=-(1 << 31), max_value=(1 << 31) - 1)
 doubles = st.floats(allow_nan=False)
 
 
-@settings(max_examples=1, deadline=None)
+@settings(max_examples=15, deadline=None)
 @given(
     rows=st.lists(st.tuples(texts, ints, texts, st.sampled_from(["RESTOCK", "SALE", "ADJUSTMENT", " é "]), longs), min_size=1, max_size=60),
     orders=st.lists(st.tuples(texts, texts, doubles, longs), min_size=1, max_size=60),
