@@ -11,7 +11,9 @@ from logvault.session import new_workspace
 class Written:
     """Intermediate tables of one run, written to the shared folder and read back.
 
-    Written tables cut lineage: a lost executor costs only the stage it was in.
+    Written tables cut lineage: a lost executor costs only the stage it was in. They use
+    zstd because the snappy codec holds buffers outside the heap until a full collection,
+    which adds up where tasks are many and small.
     """
 
     def __init__(self, spark: SparkSession, job: str):
@@ -20,7 +22,7 @@ class Written:
     def __call__(self, df: DataFrame, name: str = "step") -> DataFrame:
         self.count += 1
         path = f"{self.root}/{self.count:03d}_{name}"
-        df.write.parquet(path)
+        df.write.option("compression", "zstd").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
 
