@@ -90,8 +90,9 @@ def contaminated_words(
     likely = written(
         starts.join(windows, "window").groupBy(*TEXT_ID).agg(F.collect_list(F.struct("start", "phrase", "item")).alias("likely")), "likely"
     )
+    # Copies of a text are merged before the shuffle, so that none fills a task with them.
     exact = (
-        with_text_id(docs.select(text), text).join(likely, TEXT_ID)
+        with_text_id(docs.select(text), text).dropDuplicates(TEXT_ID).join(likely, TEXT_ID)
         .select(*TEXT_ID, words_of(F.col(text)).alias("words"), "likely")
         .select(*TEXT_ID, F.expr("filter(likely, x -> slice(words, x.start + 1, size(x.phrase)) = x.phrase)").alias("exact"))
         .where("size(exact) > 0")
@@ -100,7 +101,6 @@ def contaminated_words(
             F.expr("array_distinct(flatten(transform(exact, x -> sequence(x.start, x.start + size(x.phrase) - 1))))").alias("hits"),
             F.expr("array_distinct(exact.item)").alias("items"),
         )
-        .dropDuplicates(TEXT_ID)
     )
     exact = written(exact, "exact")
     counted = with_text_id(docs, text).select(key, *TEXT_ID, F.size(words_of(F.col(text))).cast("bigint").alias("n_words"))
