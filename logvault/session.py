@@ -22,11 +22,13 @@ def configure(spark: SparkSession) -> SparkSession:
 
     Times are compared and rendered in UTC, and adaptive execution re-plans
     joins and shuffle partitions from runtime sizes (skew splitting included).
+    A JSON object that repeats a key keeps the last value instead of being refused.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 

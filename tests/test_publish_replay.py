@@ -58,3 +58,10 @@ def test_replay_until_complete_leaves_nothing_missing(spark, tiny):
 
     out = rjobs.replay_until_complete(spark, tiny).collect()
     assert all(r.missing == 0 and r.sent == r.delivered for r in out)
+
+
+def test_added_header_leaves_repeated_ones(spark):
+    twice = [("retry", b"1"), ("retry", b"1"), ("trace", None)]
+    df = spark.createDataFrame([(twice, 7), (None, 8)], "headers array<struct<key:string,value:binary>>, source_offset bigint")
+    sent = df.select(replay.with_source_offset(df.headers, df.source_offset).alias("h")).collect()
+    assert [[(h.key, h.value and bytes(h.value)) for h in r.h] for r in sent] == [[*twice, ("source-offset", b"7")], [("source-offset", b"8")]]
