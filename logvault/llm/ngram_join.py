@@ -214,6 +214,8 @@ def _links(percent: int):
         nodes, side = block["node"].tolist(), block["side"].to_numpy()
         sets = [np.frombuffer(x, np.uint64) for x in block["shingles"]]
         cut = int((side == 0).sum())
+        if not cut:  # no text of this family fell into the lower block
+            return pd.DataFrame({"a": [], "b": []}, dtype="int64")
         same = cut == len(sets)
         index, parent, out = Index(sets[:cut]), list(range(len(sets))), []
 

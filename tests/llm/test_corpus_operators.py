@@ -13,6 +13,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from logvault.llm import ngram_join
 from logvault.llm.chunk_dedup import repeated_chunks
 from logvault.llm.decontamination import contaminated_words
 from logvault.llm.ngram_join import similar_documents
@@ -73,6 +74,13 @@ def test_similar_documents(docs, rows, empty):
     assert similar_documents(empty).count() == 0
 
 
+def test_few_long_texts_leave_blocks_empty(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "BLOCK_SHINGLES", 100)
+    text = _words(random.Random(2), 2000)
+    docs = spark.createDataFrame([(1, text), (2, text + " more"), (3, "else")], "doc_id bigint, text string")
+    assert {r.doc_id: r.component_id for r in similar_documents(docs).collect()} == {1: 1, 2: 1, 3: 3}
+
+
 def test_repeated_spans(docs, rows, empty):
     data = [(k, (t or "").encode()) for k, t, *_ in rows]
     seen = Counter(x[i : i + 200] for _, x in data for i in range(len(x) - 199))
