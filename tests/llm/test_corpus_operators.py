@@ -203,3 +203,24 @@ def test_repeated_chunks(docs, rows, empty):
     assert sorted(c for _, c in got[0])[0] == 0 and got[4] == [(0, 0)]
     assert got[2][0][1] > 0.5 * got[2][0][0]  # near copy: most chunks survive one changed word
     assert repeated_chunks(empty).count() == 0
+
+
+def test_short_passages_in_other_surroundings(spark):
+    rng = random.Random(3)
+    letters = lambda n: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz     ", k=n))
+    texts = []
+    for _ in range(200):
+        passage = letters(300)
+        texts += [letters(rng.randrange(200, 400)) + passage + letters(300) for _ in range(2)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r.doc_id: sum(c.size for c in r.repeated) for r in repeated_chunks(docs).collect()}
+    second = [found[i] for i in range(1, 400, 2)]
+    assert sum(n == 0 for n in second) <= 2 and sum(second) > 0.6 * 300 * 200
+    assert not any(found[i] for i in range(0, 400, 2))
+
+
+def test_a_common_ending_is_no_repeated_passage(spark):
+    rng = random.Random(4)
+    texts = [_words(rng, 60) + "." for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert repeated_chunks(docs).where("size(repeated) > 0").count() == 0
