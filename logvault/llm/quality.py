@@ -1,9 +1,9 @@
 """Quality rules: plain text counts, and how much a text resembles trusted text.
 
-The resemblance is the log-likelihood ratio of two multinomials over hashed word n-grams
-(single words and pairs): one of trusted texts, one of the whole corpus. It is divided by
-the number of n-grams, so long and short texts compare, and every text is kept or
-rejected by one fixed threshold.
+The resemblance is the mean log-ratio of a text's word n-grams (single words and pairs):
+how often trusted texts hold each, against how often they would at the corpus's rate. Each
+n-gram is counted by itself, so ratios keep their meaning as the corpus grows. Every text is
+kept or rejected by one fixed threshold.
 """
 
 from __future__ import annotations
@@ -14,12 +14,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from logvault.llm import text as T
+from logvault.llm.components import Written
 
-#: Hash buckets of the n-gram model; the model's size does not depend on the corpus.
-BUCKETS = 1 << 16
 #: Trusted documents that the target model is fitted on, at most.
 TRUSTED_ROWS = 50_000
 #: Texts whose mean log-likelihood ratio is lower than this are rejected.
@@ -82,49 +81,71 @@ def text_counts(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
     ]
 
 
-def ngram_buckets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Bucket of each word and of each pair of neighbours, and the row each belongs to."""
+def text_ngrams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of each word and of each pair of neighbours, and the row each belongs to."""
     starts, ends, rows = T.words(data, offsets, T.PLAIN_WORDS)
     word = T.stretch_hash(T.prefix_hash(data), starts, ends)
     row = np.repeat(np.arange(len(rows) - 1), np.diff(rows))
     pairs = T.ngrams(word, 2)
     inside = row[: len(pairs)] == row[1:] if len(pairs) else np.zeros(0, bool)
-    both = np.concatenate([word, pairs[inside]])
-    return (both % np.uint64(BUCKETS)).astype(np.int64), np.concatenate([row, row[: len(pairs)][inside]])
+    return np.concatenate([word, pairs[inside]]), np.concatenate([row, row[: len(pairs)][inside]])
 
 
-def ngram_weights(docs: DataFrame, trusted: Column, text: str = "text") -> np.ndarray:
-    """Log-likelihood ratio of each bucket: trusted texts against the whole corpus.
-
-    Every text is counted. Tasks send one sum per bucket, so the driver receives a table
-    of fixed size. Add-one smoothing keeps empty buckets finite; without trusted texts
-    every weight is zero.
-    """
+def _ngram_counts(docs: DataFrame, trusted: Column, text: str) -> DataFrame:
+    """(gram, corpus, target): how often all texts and trusted texts hold each n-gram."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2, BUCKETS), dtype=np.int64)
         for batch in batches:
-            good = batch.column(1).fill_null(False).to_numpy(zero_copy_only=False).astype(bool)
+            good = batch.column(1).to_numpy(zero_copy_only=False)
             for first, data, offsets in T.passes(batch.column(0)):
-                bucket, row = ngram_buckets(data, offsets)
-                total[0] += np.bincount(bucket, minlength=BUCKETS)
-                total[1] += np.bincount(bucket[good[first + row]], minlength=BUCKETS)
-        used = np.flatnonzero(total[0])
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[0][used]), pa.array(total[1][used])], ["bucket", "corpus", "target"])
-
-    sums = (
-        docs.select(text, trusted.alias("trusted"))
-        .mapInArrow(run, "bucket bigint, corpus bigint, target bigint")
-        .groupBy("bucket")
-        .agg(F.sum("corpus").alias("corpus"), F.sum("target").alias("target"))
-        .toPandas()
-    )
-    corpus, target = np.ones(BUCKETS), np.ones(BUCKETS)
-    corpus[sums["bucket"]] += sums["corpus"]
-    target[sums["bucket"]] += sums["target"]
-    if target.sum() == BUCKETS:
-        return np.zeros(BUCKETS)
-    return np.log(target / target.sum()) - np.log(corpus / corpus.sum())
+                gram, row = text_ngrams(data, offsets)
+                gram, place, count = np.unique(gram, return_inverse=True, return_counts=True)
+                target = np.bincount(place, weights=good[first + row], minlength=len(gram)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(gram.view(np.int64)), pa.array(count), pa.array(target)], ["gram", "corpus", "target"])
+
+    counts = docs.select(text, trusted.alias("trusted")).mapInArrow(run, "gram bigint, corpus bigint, target bigint")
+    return counts.groupBy("gram").agg(F.sum("corpus").alias("corpus"), F.sum("target").alias("target"))
+
+
+def _own_ngrams(docs: DataFrame, trusted: Column, text: str) -> DataFrame:
+    """(text_id, gram, n, own_target): the n-grams of each row, and what it adds to each target count."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, good = batch.column(0).to_numpy(), batch.column(2).to_numpy(zero_copy_only=False)
+            for first, data, offsets in T.passes(batch.column(1)):
+                gram, row = text_ngrams(data, offsets)
+                order = np.lexsort((gram, row))
+                gram, row = gram[order], row[order]
+                at = np.flatnonzero(np.append(True, (gram[1:] != gram[:-1]) | (row[1:] != row[:-1]))[: len(gram)])
+                n = np.diff(np.append(at, len(gram))).astype(np.int32)
+                row = first + row[at]
+                columns = [ids[row], gram[at].view(np.int64), n, n * good[row]]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["text_id", "gram", "n", "own_target"])
+
+    rows = docs.select(F.xxhash64(text).alias("text_id"), text, trusted.alias("trusted"))
+    return rows.mapInArrow(run, "text_id bigint, gram bigint, n int, own_target int")
+
+
+def resemblance(docs: DataFrame, trusted: Column, text: str = "text") -> DataFrame:
+    """(text_id, llr) of every text with words; ``text_id`` is the text's xxhash64.
+
+    An n-gram's ratio is (target + 1) / (expected + 1), where ``expected`` is its count in the
+    corpus times the trusted share of all n-grams. A text's own n-grams are left out of both
+    counts, so trusted texts have no advantage, and what no other text holds says nothing.
+    """
+    written = Written(docs.sparkSession, "resemblance")
+    # N-grams that stand once need no row of their own; their sum is kept under NULL.
+    gram = F.when(F.col("corpus") > 1, F.col("gram")).alias("gram")
+    counts = _ngram_counts(docs, trusted, text).groupBy(gram).agg(F.sum("corpus").alias("corpus"), F.sum("target").alias("target"))
+    counts = written(counts, "counts")
+    corpus, target = counts.agg(F.sum("corpus"), F.sum("target")).first()
+    share = (target or 0) / (corpus or 1)
+    told = _own_ngrams(docs, trusted, text).join(counts.where("gram is not null"), "gram", "left")
+    ratio = (F.col("target") - F.col("own_target") + 1) / ((F.col("corpus") - F.col("n")) * share + 1)
+    # Rows of one text share their mean.
+    llr = F.coalesce(F.sum(F.col("n") * F.log(ratio)), F.lit(0.0)) / F.sum("n")
+    return written(told.groupBy("text_id").agg(llr.alias("llr")), "llr")
 
 
 def quality_verdicts(
@@ -141,22 +162,22 @@ def quality_verdicts(
         .orderBy(F.xxhash64("_trusted"), "_trusted").limit(TRUSTED_ROWS)
     )
     marked = docs.select(key, text).join(F.broadcast(trusted), F.col(key) == F.col("_trusted"), "left")
-    weights = ngram_weights(marked, F.col("_trusted").isNotNull(), text).astype(np.float32)
+    alike = resemblance(marked, F.col("_trusted").isNotNull(), text)
     at = docs.columns.index(text)
-    names = [*COUNTS, "base_failed", "llr", "kept"]
+    names = [*COUNTS, "base_failed"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, data, offsets in T.passes(batch.column(at)):
                 counts = text_counts(data, offsets)
-                bucket, row = ngram_buckets(data, offsets)
-                n = len(offsets) - 1
-                llr = np.bincount(row, weights=weights[bucket], minlength=n) / np.maximum(np.bincount(row, minlength=n), 1)
                 failed = (counts[0] < 50) | (100 * counts[4] > 50 * counts[0])
-                found = [*(pa.array(c, pa.int64()) for c in counts), pa.array(failed), pa.array(llr), pa.array(~failed & (llr >= threshold))]
-                rows = batch.slice(first, n)
+                found = [*(pa.array(c, pa.int64()) for c in counts), pa.array(failed)]
+                rows = batch.slice(first, len(offsets) - 1)
                 yield pa.RecordBatch.from_arrays([*rows.columns, pa.StructArray.from_arrays(found, names)], [*rows.schema.names, into])
 
-    kinds = [LongType()] * len(COUNTS) + [BooleanType(), DoubleType(), BooleanType()]
-    found = StructField(into, StructType(list(map(StructField, names, kinds))))
-    return docs.mapInArrow(run, StructType([*docs.schema.fields, found]))
+    found = StructField(into, StructType([StructField(n, BooleanType() if n == "base_failed" else LongType()) for n in names]))
+    counted = docs.withColumn("_text_id", F.xxhash64(text)).mapInArrow(run, StructType([*docs.schema.fields, StructField("_text_id", LongType()), found]))
+    llr = F.coalesce("_llr", F.lit(0.0))
+    judged = counted.join(alike.select(F.col("text_id").alias("_text_id"), F.col("llr").alias("_llr")), "_text_id", "left")
+    verdict = F.struct(*(F.col(f"{into}.{n}").alias(n) for n in names), llr.alias("llr"), (~F.col(f"{into}.base_failed") & (llr >= threshold)).alias("kept"))
+    return judged.select(*docs.columns, verdict.alias(into))

@@ -175,6 +175,16 @@ def test_quality(spark, docs, rows, empty):
     assert quality_verdicts(empty, labels).count() == 0
 
 
+def test_quality_with_many_distinct_ngrams(spark):
+    rng = random.Random(6)
+    made = lambda stem, n, vocabulary: " ".join(f"{stem}{rng.randrange(vocabulary)}" for _ in range(n))
+    texts = [made("fine", 500, 3000) for _ in range(1200)] + [made("poor", 200, 3000) for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, 1) for i in range(1000)], "doc_id bigint, quality int")
+    kept = {r.doc_id for r in quality_verdicts(docs, labels, into="q").where("q.kept").collect()}
+    assert kept == set(range(1200))
+
+
 def test_toxicity_on_held_out_rows(spark, empty):
     rng = random.Random(1)
     made = [(i, _words(rng, 60) + (" grumblefoo snarkbar" if i % 4 == 0 else ""), "", 0) for i in range(400)]
