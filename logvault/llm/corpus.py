@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 from logvault.llm.chunk_dedup import repeated_chunks
 from logvault.llm.components import Written
 from logvault.llm.decontamination import contaminated_words
+from logvault.llm.lexical_search import best_matches
 from logvault.llm.ngram_join import similar_documents
 from logvault.llm.packing import pack_documents
 from logvault.llm.quality import quality_verdicts
 from logvault.llm.repeats import repeated_spans
 from logvault.llm.sharding import shard_by_bytes
+from logvault.llm.token_alignment import align_tokens, score_links
 from logvault.llm.token_count import token_counts
 from logvault.llm.toxicity import toxicity_scores
 from logvault.llm.warc import archive_records, read_records
@@ -110,3 +112,16 @@ def web_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_records(archive).select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to")
     )
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How a byte-level and a sentencepiece vocabulary cut each document, and how usual its links are."""
+    aligned = align_tokens(_table(spark, tables_dir, "documents"), _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    aligned = Written(spark, "token_alignment")(aligned.withColumn("groups_sha256", digest).drop("groups"), "aligned")
+    return score_links(aligned).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by its words."""
+    return best_matches(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"), top=10)
