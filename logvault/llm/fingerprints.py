@@ -12,20 +12,23 @@ minima of a text are shuffled.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logvault.llm.text_ids import TEXT_ID, with_text_id
 
-#: Draws that set how a word's weight is rounded, each shared by POSITIONS positions.
-ROUNDINGS, POSITIONS = 8, 8
+#: A fingerprint has BLOCKS * POSITIONS positions; each word is a row per block while it draws.
+BLOCKS, POSITIONS = 5, 8
 #: Hexadecimal digits of one position.
 DIGITS = 4
 
 
-def _uniform(bits: str, shift: int) -> str:
-    """A number between 0 and 1 from 24 bits of a hash."""
-    return f"((shiftrightunsigned({bits}, {shift}) & 16777215) + 0.5D) / 16777216"
+def _gamma(bits: str) -> str:
+    """A number from the gamma distribution of shape 2: less the logarithm of two uniform ones, of 24 bits each."""
+    uniform = [f"((shiftrightunsigned({bits}, {shift}) & 16777215) + 0.5D)" for shift in (0, 24)]
+    return f"({48 * math.log(2)}D - ln({uniform[0]} * {uniform[1]}))"
 
 
 def _weighted_words(docs: DataFrame, text: str, keep: list[str]) -> DataFrame:
@@ -49,31 +52,24 @@ def fingerprints(docs: DataFrame, key: list[str], text: str = "text") -> DataFra
     row = [*names, *TEXT_ID]
     words = _weighted_words(rows, "_text", row)
 
-    # The weight n lies between y and z = y * exp(r), neighbours in a grid of steps r that is
-    # shifted at random; texts whose weights lie in one cell agree on the cell, t.
-    drawn = words.select(*row, "w", F.expr("ln(n)").alias("s"), *(F.expr(f"xxhash64(w, {g})").alias(f"h{g}") for g in range(ROUNDINGS)))
-    drawn = drawn.select(
-        *row, "w", "s",
-        *(F.expr(f"-ln({_uniform(f'h{g}', 0)} * {_uniform(f'h{g}', 24)})").alias(f"r{g}") for g in range(ROUNDINGS)),
-        *(F.expr(f"(shiftrightunsigned(h{g}, 48) + 0.5D) / 65536").alias(f"b{g}") for g in range(ROUNDINGS)),
-    )
-    cells = drawn.select(*row, "w", *(f"r{g}" for g in range(ROUNDINGS)), *(f"b{g}" for g in range(ROUNDINGS)), *(F.expr(f"floor(s / r{g} + b{g})").alias(f"t{g}") for g in range(ROUNDINGS)))
-    cells = cells.select(
-        *row, "w",
-        *(F.expr(f"exp(-r{g} * (t{g} - b{g} + 1))").alias(f"z{g}") for g in range(ROUNDINGS)),
-        *(F.expr(f"xxhash64(w, t{g}) & 16777215").alias(f"id{g}") for g in range(ROUNDINGS)),
-    )
-
-    # The draw decides the order and the word with its cell is the sample: one number holds both.
-    def sample(g: int, k: int) -> Column:
-        bits = f"xxhash64(w, {ROUNDINGS + g * POSITIONS + k})"
-        draw = f"sqrt(-ln({_uniform(bits, 0)} * {_uniform(bits, 24)}) * z{g})"
-        return F.expr(f"min(shiftleft(cast({draw} * 34359738368 as bigint), 24) | id{g})").alias(f"m{g}_{k}")
-
-    places = [(g, k) for g in range(ROUNDINGS) for k in range(POSITIONS)]
-    least = cells.groupBy(*row).agg(*(sample(g, k) for g, k in places))
-    digits = [F.lpad(F.hex(F.col(f"m{g}_{k}").bitwiseAND(16**DIGITS - 1)), DIGITS, "0") for g, k in places]
-    return least.select(*(F.col(n).alias(k) for n, k in zip(names, key)), F.coalesce(F.concat(*digits), F.lit("")).alias("fingerprint"))
+    # The weight n lies between neighbours of a grid of steps r that a random b shifts; texts
+    # whose weights lie in one cell agree on the cell, t.
+    places = range(POSITIONS)
+    each = lambda sql, name: [F.expr(sql.format(k=k)).alias(f"{name}{k}") for k in places]
+    drawn = words.select(*row, "w", F.expr("ln(n)").alias("s"), F.explode(F.sequence(F.lit(0), F.lit(BLOCKS - 1))).alias("block"))
+    drawn = drawn.select(*row, "block", "s", *each("xxhash64(w, block, {k}, 1)", "g"), *each("xxhash64(w, block, {k}, 2)", "h"))
+    drawn = drawn.select("*", *each(_gamma("g{k}"), "r"), *each("(shiftrightunsigned(g{k}, 48) + 0.5D) / 65536D", "b"))
+    drawn = drawn.select("*", *each("floor(s / r{k} + b{k})", "t"))
+    # The word of the smallest draw is the sample. One number holds the draw's logarithm, which
+    # is between -100 and 28, above 16 bits that name the word and its cell.
+    draw = f"ln({_gamma('h{k}')}) - r{{k}} * (t{{k}} - b{{k}} + 1)"
+    name = "(shiftrightunsigned(h{k}, 48) + t{k}) & 65535"
+    least = drawn.groupBy(*row, "block").agg(*each(f"min(shiftleft(cast(({draw} + 100) * {1 << 38}D as bigint), 16) | ({name}))", "m"))
+
+    digits = F.concat(*(F.lpad(F.hex(F.col(f"m{k}").bitwiseAND(65535)), DIGITS, "0") for k in places))
+    blocks = least.select(*row, "block", digits.alias("digits")).groupBy(*row).agg(*(F.max(F.when(F.col("block") == i, F.col("digits"))).alias(f"d{i}") for i in range(BLOCKS)))
+    found = F.coalesce(F.concat(*(f"d{i}" for i in range(BLOCKS))), F.lit(""))
+    return blocks.select(*(F.col(n).alias(k) for n, k in zip(names, key)), found.alias("fingerprint"))
 
 
 def likeness(a: str, b: str) -> Column:
@@ -81,6 +77,6 @@ def likeness(a: str, b: str) -> Column:
 
     It estimates how alike the texts are. Texts without words are alike.
     """
-    places = range(1, ROUNDINGS * POSITIONS * DIGITS, DIGITS)
+    places = range(1, BLOCKS * POSITIONS * DIGITS, DIGITS)
     agree = " + ".join(f"int(substring({a}, {at}, {DIGITS}) = substring({b}, {at}, {DIGITS}))" for at in places)
     return F.expr(f"case when {a} = {b} then 1D else ({agree}) / {float(len(places))}D end")
