@@ -108,7 +108,7 @@ def deduplicated_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def web_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all pages to a WARC archive, and list the records read back from it."""
     archive = Written(spark, "web_archive")(archive_records(_table(spark, tables_dir, "pages")), "records")
-    page = lambda c: F.split(c, ":")[2].cast("bigint")
+    page = lambda c: F.split(c, ":")[2].try_cast("bigint")
     return read_records(archive).select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to")
     )

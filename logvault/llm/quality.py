@@ -1,29 +1,33 @@
 """Quality rules: plain text counts, and how much a text resembles trusted text.
 
 The resemblance is the mean log-ratio of a text's word n-grams (single words and pairs):
-how often trusted texts hold each, against how often they would at the corpus's rate. Each
-n-gram is counted by itself, so ratios keep their meaning as the corpus grows. Every text is
-kept or rejected by one fixed threshold.
+how often trusted texts hold each, against how often they would at the corpus's rate. N-grams
+are counted in a table of hashed buckets that grows with the corpus, so that rare n-grams do
+not drown common ones. Every text is kept or rejected by one fixed threshold.
 """
 
 from __future__ import annotations
 
+import math
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, DoubleType, LongType, StructField, StructType
 
 from logvault.llm import text as T
-from logvault.llm.components import Written
 
 #: Trusted documents that the target model is fitted on, at most.
 TRUSTED_ROWS = 50_000
 #: Texts whose mean log-likelihood ratio is lower than this are rejected.
 THRESHOLD = -0.25
 
+#: Buckets that are sent and added up together.
+SEGMENT = 1 << 16
+
 SYMBOLS = T.byte_table("#*$%&|<>")
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -91,61 +95,70 @@ def text_ngrams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return np.concatenate([word, pairs[inside]]), np.concatenate([row, row[: len(pairs)][inside]])
 
 
-def _ngram_counts(docs: DataFrame, trusted: Column, text: str) -> DataFrame:
-    """(gram, corpus, target): how often all texts and trusted texts hold each n-gram."""
+def table_size(text_bytes: int) -> int:
+    """Buckets for the n-grams of a corpus: a power of two that grows with its cube root.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            good = batch.column(1).to_numpy(zero_copy_only=False)
-            for first, data, offsets in T.passes(batch.column(0)):
-                gram, row = text_ngrams(data, offsets)
-                gram, place, count = np.unique(gram, return_inverse=True, return_counts=True)
-                target = np.bincount(place, weights=good[first + row], minlength=len(gram)).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(gram.view(np.int64)), pa.array(count), pa.array(target)], ["gram", "corpus", "target"])
+    Distinct n-grams grow more slowly than text, and common ones decide; so the table keeps
+    them apart while it stays small enough for every task: 2 ** 24 buckets at 60 GB.
+    """
+    return 1 << max(16, math.ceil(math.log2(4096 * (text_bytes + 1) ** (1 / 3))))
 
-    counts = docs.select(text, trusted.alias("trusted")).mapInArrow(run, "gram bigint, corpus bigint, target bigint")
-    return counts.groupBy("gram").agg(F.sum("corpus").alias("corpus"), F.sum("target").alias("target"))
 
+def ngram_table(docs: DataFrame, trusted: Column, text: str, buckets: int) -> np.ndarray:
+    """Two rows of counts: how often all texts, and trusted texts, hold the n-grams of each bucket.
 
-def _own_ngrams(docs: DataFrame, trusted: Column, text: str) -> DataFrame:
-    """(text_id, gram, n, own_target): the n-grams of each row, and what it adds to each target count."""
+    Every text is counted. A task adds up its texts in a table of its own, and sends it in
+    compressed segments that are added up by segment.
+    """
+    kinds = "segment int, counts binary"
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros((2, buckets), dtype=np.uint32)
         for batch in batches:
-            ids, good = batch.column(0).to_numpy(), batch.column(2).to_numpy(zero_copy_only=False)
-            for first, data, offsets in T.passes(batch.column(1)):
+            good = batch.column(1).to_numpy(zero_copy_only=False)
+            for first, data, offsets in T.passes(batch.column(0)):
                 gram, row = text_ngrams(data, offsets)
-                order = np.lexsort((gram, row))
-                gram, row = gram[order], row[order]
-                at = np.flatnonzero(np.append(True, (gram[1:] != gram[:-1]) | (row[1:] != row[:-1]))[: len(gram)])
-                n = np.diff(np.append(at, len(gram))).astype(np.int32)
-                row = first + row[at]
-                columns = [ids[row], gram[at].view(np.int64), n, n * good[row]]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["text_id", "gram", "n", "own_target"])
+                gram = (gram & T.U64(buckets - 1)).astype(np.int64)
+                for counts, own in zip(held, (gram, gram[good[first + row]])):
+                    bucket, n = np.unique(own, return_counts=True)
+                    counts[bucket] += n.astype(np.uint32)
+        for segment, at in enumerate(range(0, buckets, SEGMENT)):
+            own = held[:, at : at + SEGMENT]
+            if own.any():
+                # Bytes of one place in the number stand together: most are zero.
+                packed = zlib.compress(np.ascontiguousarray(own).view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+                yield pa.RecordBatch.from_arrays([pa.array([segment], pa.int32()), pa.array([packed], pa.binary())], ["segment", "counts"])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for segment, packed in zip(*(c.to_pylist() for c in batch.columns)):
+                own = np.frombuffer(zlib.decompress(packed), dtype=np.uint8).reshape(4, -1).T.copy().view(np.uint32)
+                held[segment] = held.get(segment, 0) + own.reshape(2, -1).astype(np.uint64)
+        for segment, counts in held.items():
+            yield pa.RecordBatch.from_arrays([pa.array([segment], pa.int32()), pa.array([counts.tobytes()], pa.binary())], ["segment", "counts"])
 
-    rows = docs.select(F.xxhash64(text).alias("text_id"), text, trusted.alias("trusted"))
-    return rows.mapInArrow(run, "text_id bigint, gram bigint, n int, own_target int")
+    sent = docs.select(text, trusted.alias("trusted")).mapInArrow(count, kinds)
+    total = sent.repartition("segment").mapInArrow(add_up, kinds).toArrow()
+    table = np.zeros((2, buckets), dtype=np.float32)
+    for segment, counts in zip(total.column(0).to_pylist(), total.column(1).to_pylist()):
+        table[:, segment * SEGMENT : (segment + 1) * SEGMENT] = np.frombuffer(counts, dtype=np.uint64).reshape(2, -1)
+    return table
 
 
-def resemblance(docs: DataFrame, trusted: Column, text: str = "text") -> DataFrame:
-    """(text_id, llr) of every text with words; ``text_id`` is the text's xxhash64.
+def resemblance(gram: np.ndarray, row: np.ndarray, good: np.ndarray, table: np.ndarray, share: float) -> np.ndarray:
+    """Mean log-ratio of the n-grams of each row of one pass; 0 for rows without words.
 
     An n-gram's ratio is (target + 1) / (expected + 1), where ``expected`` is its count in the
     corpus times the trusted share of all n-grams. A text's own n-grams are left out of both
     counts, so trusted texts have no advantage, and what no other text holds says nothing.
     """
-    written = Written(docs.sparkSession, "resemblance")
-    # N-grams that stand once need no row of their own; their sum is kept under NULL.
-    gram = F.when(F.col("corpus") > 1, F.col("gram")).alias("gram")
-    counts = _ngram_counts(docs, trusted, text).groupBy(gram).agg(F.sum("corpus").alias("corpus"), F.sum("target").alias("target"))
-    counts = written(counts, "counts")
-    corpus, target = counts.agg(F.sum("corpus"), F.sum("target")).first()
-    share = (target or 0) / (corpus or 1)
-    told = _own_ngrams(docs, trusted, text).join(counts.where("gram is not null"), "gram", "left")
-    ratio = (F.col("target") - F.col("own_target") + 1) / ((F.col("corpus") - F.col("n")) * share + 1)
-    # Rows of one text share their mean.
-    llr = F.coalesce(F.sum(F.col("n") * F.log(ratio)), F.lit(0.0)) / F.sum("n")
-    return written(told.groupBy("text_id").agg(llr.alias("llr")), "llr")
+    bucket = (gram & T.U64(table.shape[1] - 1)).astype(np.int64)
+    cell, n = np.unique(row * table.shape[1] + bucket, return_counts=True)
+    row, bucket = cell // table.shape[1], cell % table.shape[1]
+    corpus, target = np.maximum(table[0, bucket] - n, 0.0), np.maximum(table[1, bucket] - n * good[row], 0.0)
+    total = np.bincount(row, weights=n * np.log((target + 1) / (corpus * share + 1)), minlength=len(good))
+    return total / np.maximum(np.bincount(row, weights=n, minlength=len(good)), 1)
 
 
 def quality_verdicts(
@@ -155,29 +168,33 @@ def quality_verdicts(
 
     ``labels`` (key, quality) names trusted documents with quality 1; at most TRUSTED_ROWS
     of them, chosen by hash, form the target model. A NULL or wordless text counts zero
-    words and fails the base rules. Repeated rows are judged alike.
+    words and fails the base rules. Repeated rows are judged alike, and other columns may have
+    any name but ``into``. An empty table gives no rows.
     """
     trusted = (
         labels.where("quality = 1").select(F.col(key).alias("_trusted")).where("_trusted is not null").distinct()
         .orderBy(F.xxhash64("_trusted"), "_trusted").limit(TRUSTED_ROWS)
     )
-    marked = docs.select(key, text).join(F.broadcast(trusted), F.col(key) == F.col("_trusted"), "left")
-    alike = resemblance(marked, F.col("_trusted").isNotNull(), text)
-    at = docs.columns.index(text)
-    names = [*COUNTS, "base_failed"]
+    # The marks travel in a column of their own, whatever the others are called.
+    marked = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text"))
+    marked = marked.join(F.broadcast(trusted), F.col("key") == F.col("_trusted"), "left").select("row", "text", F.col("_trusted").isNotNull().alias("trusted"))
+    text_bytes = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    table = ngram_table(marked, F.col("trusted"), "text", table_size(text_bytes))
+    share = float(table[1].sum(dtype=np.float64) / max(table[0].sum(dtype=np.float64), 1.0))
+    shared = docs.sparkSession.sparkContext.broadcast(table)
+    found = StructType([StructField(n, LongType()) for n in COUNTS] + [StructField("base_failed", BooleanType()), StructField("llr", DoubleType()), StructField("kept", BooleanType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, data, offsets in T.passes(batch.column(at)):
+            good = batch.column(2).to_numpy(zero_copy_only=False)
+            for first, data, offsets in T.passes(batch.column(1)):
+                n_rows = len(offsets) - 1
                 counts = text_counts(data, offsets)
                 failed = (counts[0] < 50) | (100 * counts[4] > 50 * counts[0])
-                found = [*(pa.array(c, pa.int64()) for c in counts), pa.array(failed)]
-                rows = batch.slice(first, len(offsets) - 1)
-                yield pa.RecordBatch.from_arrays([*rows.columns, pa.StructArray.from_arrays(found, names)], [*rows.schema.names, into])
-
-    found = StructField(into, StructType([StructField(n, BooleanType() if n == "base_failed" else LongType()) for n in names]))
-    counted = docs.withColumn("_text_id", F.xxhash64(text)).mapInArrow(run, StructType([*docs.schema.fields, StructField("_text_id", LongType()), found]))
-    llr = F.coalesce("_llr", F.lit(0.0))
-    judged = counted.join(alike.select(F.col("text_id").alias("_text_id"), F.col("llr").alias("_llr")), "_text_id", "left")
-    verdict = F.struct(*(F.col(f"{into}.{n}").alias(n) for n in names), llr.alias("llr"), (~F.col(f"{into}.base_failed") & (llr >= threshold)).alias("kept"))
-    return judged.select(*docs.columns, verdict.alias(into))
+                llr = resemblance(*text_ngrams(data, offsets), good[first : first + n_rows], shared.value, share)
+                columns = [*(pa.array(c, pa.int64()) for c in counts), pa.array(failed), pa.array(llr), pa.array(~failed & (llr >= threshold))]
+                verdicts = pa.StructArray.from_arrays(columns, found.names)
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, n_rows), verdicts], ["row", "found"])
+
+    judged = marked.mapInArrow(run, StructType([marked.schema["row"], StructField("found", found)]))
+    return judged.select("row.*", F.col("found").alias(into))

@@ -59,26 +59,22 @@ def archive_records(
 
     Of pages with equal payloads of ``least_bytes`` or more, the one of the smallest key is
     the response and the others revisit it; a NULL payload is empty. Of repeated rows one
-    is the response. Pages with a NULL key come after all others.
+    is the response. Pages with a NULL key come after all others. An empty table gives no
+    records, and columns other than the three named are left out.
     """
     pages = pages.select(F.col(key).alias("key"), F.coalesce(F.col(url), F.lit("")).alias("url"), F.coalesce(F.col(html), F.lit("")).cast("binary").alias("payload"))
-    pages = pages.withColumn("digest", F.sha1("payload"))
+    # A name without NULL, so that one shuffle by name and digest serves the join and the window.
+    name = F.coalesce(F.col("key").cast("string"), F.lit(""))
+    pages = pages.withColumn("digest", F.sha1("payload")).withColumn("name", name)
     # Small rows decide who comes first; payloads are dealt out by page, not by digest.
-    named = pages.select("digest", "key").groupBy("digest", "key").agg(F.count("*").alias("copies"))
+    named = pages.groupBy("digest", "name").agg(F.min("key").alias("key"), F.count("*").alias("copies"))
     first = named.groupBy("digest").agg(F.min("key").alias("first"), F.sum("copies").alias("n")).where("n > 1")
-    shared = named.join(first, "digest").select(F.col("digest").alias("d"), F.col("key").alias("k"), "first")
-    copy = F.row_number().over(Window.partitionBy("key", "digest").orderBy("url"))
-    rows = (
-        pages.join(shared, F.col("key").eqNullSafe(F.col("k")) & (F.col("digest") == F.col("d")), "left")
-        .withColumn("copy", copy)
-        .select(
-            F.concat(F.lit("urn:page:"), F.coalesce(F.col("key").cast("string"), F.lit("")), F.lit(":"), "copy", F.lit(":"), F.substring("digest", 1, 8)).alias("record_id"),
-            "url", "digest", "payload",
-            F.when(
-                F.col("d").isNotNull() & (F.octet_length("payload") >= least_bytes) & ((F.col("copy") > 1) | ~F.col("key").eqNullSafe(F.col("first"))),
-                F.concat(F.lit("urn:page:"), F.coalesce(F.col("first").cast("string"), F.lit("")), F.lit(":1:"), F.substring("digest", 1, 8)),
-            ).alias("refers_to"),
-        )
+    shared = named.join(first, "digest").select("digest", "name", F.coalesce(F.col("first").cast("string"), F.lit("")).alias("first"))
+    copy = F.row_number().over(Window.partitionBy("name", "digest").orderBy("url"))
+    record = lambda page, copy: F.concat(F.lit("urn:page:"), page, F.lit(":"), copy, F.lit(":"), F.substring("digest", 1, 8))
+    again = F.col("first").isNotNull() & (F.octet_length("payload") >= least_bytes) & ((F.col("copy") > 1) | (F.col("name") != F.col("first")))
+    rows = pages.join(shared, ["name", "digest"], "left").withColumn("copy", copy).select(
+        record(F.col("name"), F.col("copy").cast("string")).alias("record_id"), "url", "digest", "payload", F.when(again, record(F.col("first"), F.lit("1"))).alias("refers_to")
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,7 +109,7 @@ class RecordReader:
     """Reads one record from its chunks in order, keeping its fields and a running digest."""
 
     def __init__(self, first: memoryview):
-        head, _, _ = bytes(first[: 1 << 16]).partition(b"\r\n\r\n")
+        head, _, _ = bytes(first).partition(b"\r\n\r\n")
         lines = head.decode().split("\r\n")
         if not lines[0].startswith("WARC/"):
             raise ValueError(f"not the start of a WARC record: {lines[0][:40]!r}")

@@ -234,3 +234,47 @@ def test_a_common_ending_is_no_repeated_passage(spark):
     texts = [_words(rng, 60) + "." for _ in range(300)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     assert repeated_chunks(docs).where("size(repeated) > 0").count() == 0
+
+
+def test_web_archive_of_odd_pages(spark, tmp_path):
+    """A NULL id, NULL columns, repeated rows, equal payloads and a URL longer than usual headers."""
+    from logvault.llm.corpus import web_archive
+
+    pages = [(3, "u", "same"), (1, "v" * 70_000, "same"), (2, None, None), (4, "u", ""), (None, "w", "same"), (None, "x", "alone"), (5, "u", "é" * 700_000), (6, "u", "twice"), (6, "u", "twice")]
+    kinds = "page_id bigint, url string, html string"
+    spark.createDataFrame(pages, kinds).write.parquet(f"{tmp_path}/some/pages.parquet")
+    first = {}
+    for key, _, html in pages:
+        first[html or ""] = min((k for k, _, h in pages if (h or "") == (html or "") and k is not None), default=None)
+    want, seen = Counter(), set()
+    for key, _, html in pages:
+        payload = (html or "").encode()
+        again = key != first[html or ""] or (key, payload) in seen
+        seen.add((key, payload))
+        want[key, len(payload), b32encode(hashlib.sha1(payload).digest()).decode(), "revisit" if again else "response", first[html or ""] if again else None] += 1
+    assert Counter(map(tuple, web_archive(spark, f"{tmp_path}/some").collect())) == want
+    spark.createDataFrame([], kinds).write.parquet(f"{tmp_path}/none/pages.parquet")
+    assert web_archive(spark, f"{tmp_path}/none").count() == 0
+
+
+def test_quality_counts(spark):
+    """Each count against a plain version, and the ratio of a text in a trusted text's words."""
+    rng = random.Random(11)
+    texts = [None, "", " \n\n", "a\n\nb\na \na\r\na", "x | y x | y x | y", "é <b> ü\n" * 30] + [" ".join(rng.choice(["a", "b#", "ñ", "\n", "  "]) for _ in range(rng.randrange(90))) for _ in range(60)]
+    want = {}
+    for i, text in enumerate(texts):
+        words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+        lines = [x for x in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
+        windows = [tuple(words[k : k + 3]) for k in range(len(words) - 2)]
+        repeated = {k + d for k, w in enumerate(windows) if windows.count(w) > 1 for d in range(3)}
+        counts = (len(words), sum(map(len, words)), sum(c in "#*$%&|<>" for c in text or ""), len(lines) - len(set(lines)), len(repeated))
+        want[i] = (*counts, counts[0] < 50 or 100 * counts[4] > 50 * counts[0])
+    docs = spark.createDataFrame([(i, t, "mine", 1) for i, t in enumerate(texts)], "doc_id bigint, text string, trusted string, _quality int")
+    found = quality_verdicts(docs, spark.createDataFrame([], "doc_id bigint, quality int"), into="found")
+    assert found.columns == [*docs.columns, "found"]
+    assert {r.doc_id: tuple(r.found)[:6] for r in found.collect()} == want
+
+    good, other = [" ".join(rng.choice(words) for _ in range(200)) for words in (["ember", "fjord", "grove"], ["spam", "junk", "noise"]) for _ in range(30)][:30], ["spam junk noise " * 70] * 30
+    docs = spark.createDataFrame(list(enumerate(good + other)), "doc_id bigint, text string")
+    ratio = {r.doc_id: r.q.llr for r in quality_verdicts(docs, spark.createDataFrame([(i, 1) for i in range(15)], "doc_id bigint, quality int"), into="q").collect()}
+    assert min(ratio[i] for i in range(30)) > 0 > max(ratio[i] for i in range(30, 60))
