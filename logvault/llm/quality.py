@@ -22,8 +22,9 @@ from logvault.llm import text as T
 
 #: Trusted documents that the target model is fitted on, at most.
 TRUSTED_ROWS = 50_000
-#: Texts whose mean log-likelihood ratio is lower than this are rejected.
-THRESHOLD = -0.25
+#: Texts whose mean log-likelihood ratio is lower than this are rejected. Of labelled texts, good
+#: ones lie above -0.3 and poor ones below -0.6.
+THRESHOLD = -0.45
 
 #: Buckets that are sent and added up together.
 SEGMENT = 1 << 16
@@ -150,13 +151,13 @@ def resemblance(gram: np.ndarray, row: np.ndarray, good: np.ndarray, table: np.n
     """Mean log-ratio of the n-grams of each row of one pass; 0 for rows without words.
 
     An n-gram's ratio is (target + 1) / (expected + 1), where ``expected`` is its count in the
-    corpus times the trusted share of all n-grams. A text's own n-grams are left out of both
-    counts, so trusted texts have no advantage, and what no other text holds says nothing.
+    corpus times the trusted share of all n-grams. The own n-grams of a text that is not
+    trusted are left out of its counts, so that what no other text holds says nothing.
     """
     bucket = (gram & T.U64(table.shape[1] - 1)).astype(np.int64)
     cell, n = np.unique(row * table.shape[1] + bucket, return_counts=True)
     row, bucket = cell // table.shape[1], cell % table.shape[1]
-    corpus, target = np.maximum(table[0, bucket] - n, 0.0), np.maximum(table[1, bucket] - n * good[row], 0.0)
+    corpus, target = np.maximum(table[0, bucket] - np.where(good[row], 0, n), 0.0), table[1, bucket]
     total = np.bincount(row, weights=n * np.log((target + 1) / (corpus * share + 1)), minlength=len(good))
     return total / np.maximum(np.bincount(row, weights=n, minlength=len(good)), 1)
 
