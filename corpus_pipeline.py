@@ -20,40 +20,63 @@ from logvault.llm.repeats import without_repeats
 from logvault.llm.text_ids import TEXT_ID, with_text_id
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """Rows of one id but different texts are different documents."""
-    return with_text_id(docs, "text").withColumn("_key", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", *TEXT_ID))
+def _packed(docs: DataFrame) -> DataFrame:
+    """(row, _key, text): all other columns in ``row``, so that they may have any name.
+
+    Rows of one id but different texts are different documents.
+    """
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text"))
+    packed = with_text_id(docs.select(row.alias("row"), "text"), "text")
+    return packed.select("row", F.struct(F.col("row.doc_id").isNull().alias("no_id"), "row.doc_id", *TEXT_ID).alias("_key"), "text")
+
+
+def _unpacked(packed: DataFrame, like: DataFrame) -> DataFrame:
+    return packed.select(*(F.col("text" if c == "text" else f"row.`{c}`") for c in like.columns))
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that the quality rules reject."""
+    """Drop documents that the quality rules reject, among them all with a NULL or short text.
+
+    Repeated rows stay or go together.
+    """
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
-    return quality_verdicts(docs, labels).where("_quality.kept").select(docs.columns)
+    packed = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("row"), "text", "doc_id")
+    return _unpacked(quality_verdicts(packed, labels, into="found").where("found.kept"), docs)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document of the smallest id of each group of near-duplicates."""
-    keyed = _keyed(docs)
-    others = similar_documents(keyed, key="_key", width=5, percent=80).where("_key <> component_id").select("_key").distinct()
-    return keyed.join(others, "_key", "left_anti").dropDuplicates(["_key"]).select(docs.columns)
+    """Keep the document of the smallest id of each group of near-duplicates.
+
+    Of repeated rows one stays. Documents without words are no one's duplicates, and a NULL id
+    comes after all others.
+    """
+    packed = _packed(docs)
+    others = similar_documents(packed, key="_key", width=5, percent=80).where("_key <> component_id").select("_key").distinct()
+    return _unpacked(packed.join(others, "_key", "left_anti").dropDuplicates(["_key"]), docs)
 
 
 def repeated_strings(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut strings of 200 bytes and more that other places hold too."""
-    cut = without_repeats(docs, width=200)
-    return cut.withColumn("n_chars", F.char_length("text").cast("bigint")).select(docs.columns)
+    """Cut strings of 200 bytes and more that other places hold too, and count characters anew.
+
+    All rows stay, even if nothing is left of their text.
+    """
+    cut = _unpacked(without_repeats(_packed(docs), key="_key", width=200), docs)
+    return cut.withColumn("n_chars", F.char_length("text").cast("bigint")).select(*(f"`{c}`" for c in docs.columns))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents of which benchmark items make up a twentieth or more."""
+    """Drop documents of which benchmark items make up a twentieth or more.
+
+    Documents without words stay.
+    """
     items = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
-    keyed = _keyed(docs)
-    hit = contaminated_words(keyed, items, key="_key", width=13).where("size(hits) > 0 and 20 * size(hits) >= n_words")
-    return keyed.join(hit.select("_key").distinct(), "_key", "left_anti").select(docs.columns)
+    packed = _packed(docs)
+    hit = contaminated_words(packed, items, key="_key", width=13).where("size(hits) > 0 and 20 * size(hits) >= n_words")
+    return _unpacked(packed.join(hit.select("_key").distinct(), "_key", "left_anti"), docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Pack the tokens of all documents into sequences of 2048."""
+    """Pack the tokens of all documents, empty ones and repeated rows included, into sequences of 2048."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return pack_documents(docs, tokenizer, length=2048, with_ids=False)
 
