@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 from bisect import bisect_left
 from collections.abc import Iterator
 from itertools import accumulate
@@ -26,10 +27,11 @@ from logvault.llm.worker import per_worker
 
 #: Splits text before byte-level merging; the vocabularies of this kind share it.
 BYTE_LEVEL_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: A space between letters: both tokenizers start a token there, whatever surrounds it.
-SAFE_CUT = re.compile("(?<=[A-Za-z]) (?=[A-Za-z])")
-#: Characters that are tokenized at once; longer texts are cut at the next safe place.
-PIECE_CHARS = 1 << 18
+#: A single space before a visible character: both tokenizers start a token there, whatever
+#: surrounds it, so the stretches between such spaces are aligned one by one.
+STRETCH = re.compile(r"(?<=[^ ]) (?=\S)")
+#: Aligned stretches that one worker remembers; it then starts anew.
+REMEMBERED = 200_000
 #: Linked pairs of ids whose counts every task holds; the rarer ones are joined.
 BROADCAST_PAIRS = 1 << 22
 
@@ -54,8 +56,7 @@ class ByteTokenizer:
         byte = byte_characters()
         vocabulary = {bytes(map(byte.__getitem__, t)): i for t, i in told["model"]["vocab"].items() if t not in special}
         self.encode = Encoding("bytes", pat_str=BYTE_LEVEL_WORDS, mergeable_ranks=vocabulary, special_tokens={}).encode_ordinary
-        self.bytes = {i: t for t, i in vocabulary.items()}
-        self.sizes = {i: len(t) for i, t in self.bytes.items()}
+        self.sizes = {i: len(t) for t, i in vocabulary.items()}
 
 
 class PieceTokenizer:
@@ -65,7 +66,7 @@ class PieceTokenizer:
         from sentencepiece import SentencePieceProcessor
 
         pieces = SentencePieceProcessor(model_proto=model)
-        self.encode = lambda text: pieces.encode(text, num_threads=1)
+        self.encode = lambda texts: pieces.encode(texts, num_threads=1)
         told = {i: pieces.id_to_piece(i) for i in range(pieces.get_piece_size())}
         self.bytes = {i: bytes([int(p[3:5], 16)]) if pieces.is_byte(i) else p.replace("▁", " ").encode() for i, p in told.items()}
         self.sizes = {i: len(b) for i, b in self.bytes.items()}
@@ -98,31 +99,53 @@ def shared_groups(a: list[int], b: list[int]) -> Iterator[tuple[int, int, int, i
         yield span
 
 
-def align(text: str, first: ByteTokenizer, second: PieceTokenizer) -> tuple[int, int, int, str, list[int]] | None:
-    """(tokens of each side, groups, groups as text, links), or None if a side's bytes differ from the text."""
-    n_a = n_b = 0
-    groups: list[str] = []
-    links: list[int] = []
-    at = 0
-    while at < len(text):
-        cut = SAFE_CUT.search(text, at + PIECE_CHARS)
-        piece = text[at : cut.start() if cut else len(text)]
-        at = cut.end() if cut else len(text)
-        raw = (" " + piece).encode()
-        ids_a, ids_b = first.encode(" " + piece), second.encode(piece)
-        if b"".join(map(first.bytes.__getitem__, ids_a)) != raw or b"".join(map(second.bytes.__getitem__, ids_b)) != raw:
-            return None
-        a, b = list(accumulate(map(first.sizes.__getitem__, ids_a))), list(accumulate(map(second.sizes.__getitem__, ids_b)))
-        told_a, told_b = list(map(str, ids_a)), list(map(str, ids_b))
-        for a0, a1, b0, b1 in shared_groups(a, b):
-            groups.append(f"{','.join(told_a[a0:a1])}|{','.join(told_b[b0:b1])}")
-            while a0 < a1:
-                links.append(ids_a[a0] << 32 | ids_b[b0])
-                end_a, end_b = a[a0], b[b0]
-                a0 += end_a <= end_b
-                b0 += end_b <= end_a
-        n_a, n_b = n_a + len(ids_a), n_b + len(ids_b)
-    return n_a, n_b, len(groups), ";".join(groups), links
+class Aligner(dict):
+    """(tokens of each side, groups, groups as text, links as bytes) of each stretch met so far.
+
+    A stretch whose tokens spell other bytes than it has is None.
+    """
+
+    def __init__(self, tokenizer_json: str, model: bytes):
+        super().__init__()
+        self.first, self.second = ByteTokenizer(tokenizer_json), PieceTokenizer(model)
+
+    def add(self, stretches: list[str]) -> None:
+        for stretch, ids_b in zip(stretches, self.second.encode(stretches)):
+            ids_a = self.first.encode(" " + stretch)
+            # The first side's tokens always spell the text's bytes.
+            if b"".join(map(self.second.bytes.__getitem__, ids_b)) != (" " + stretch).encode():
+                self[stretch] = None
+                continue
+            a, b = list(accumulate(map(self.first.sizes.__getitem__, ids_a))), list(accumulate(map(self.second.sizes.__getitem__, ids_b)))
+            groups, links = [], array("q")
+            for a0, a1, b0, b1 in shared_groups(a, b):
+                if a1 - a0 == b1 - b0 == 1:
+                    groups.append(f"{ids_a[a0]}|{ids_b[b0]}")
+                    links.append(ids_a[a0] << 32 | ids_b[b0])
+                    continue
+                groups.append(f"{','.join(map(str, ids_a[a0:a1]))}|{','.join(map(str, ids_b[b0:b1]))}")
+                while a0 < a1:
+                    links.append(ids_a[a0] << 32 | ids_b[b0])
+                    end_a, end_b = a[a0], b[b0]
+                    a0 += end_a <= end_b
+                    b0 += end_b <= end_a
+            self[stretch] = len(ids_a), len(ids_b), len(groups), ";".join(groups), links.tobytes()
+
+    def text(self, text: str) -> tuple[int, int, int, str, bytes]:
+        """The same for a whole text; nothing if one of its stretches is None."""
+        stretches = STRETCH.split(text) if text else []
+        if len(self) > REMEMBERED:
+            self.clear()
+        if new := [s for s in dict.fromkeys(stretches) if s not in self]:
+            self.add(new)
+        found = list(map(self.__getitem__, stretches))
+        for stretch in new:
+            if len(stretch) > 64:
+                del self[stretch]
+        if not found or None in found:
+            return 0, 0, 0, "", b""
+        n_a, n_b, n_groups, groups, links = zip(*found)
+        return sum(n_a), sum(n_b), sum(n_groups), ";".join(groups), b"".join(links)
 
 
 def align_tokens(docs: DataFrame, byte_tokenizer: str, piece_model: str, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -141,13 +164,15 @@ def align_tokens(docs: DataFrame, byte_tokenizer: str, piece_model: str, key: st
     name = f"aligned_{crc32(tokenizer_json.encode())}_{crc32(model)}"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first, second = per_worker(name, lambda: (ByteTokenizer(tokenizer_json), PieceTokenizer(model)))
+        aligner = per_worker(name, lambda: Aligner(tokenizer_json, model))
         for batch in batches:
             for at in range(0, batch.num_rows, 256):  # links take several times the text's room
                 rows = batch.slice(at, 256)
-                found = [align(t.as_py() or "", first, second) or (0, 0, 0, "", []) for t in rows.column(1)]
+                found = [aligner.text(t.as_py() or "") for t in rows.column(1)]
                 counts = [pa.array([f[k] for f in found], pa.int64()) for k in range(3)]
-                columns = [rows.column(0), *counts, pa.array([f[3] for f in found], pa.string()), pa.array([f[4] for f in found], pa.list_(pa.int64()))]
+                ends = np.append(0, np.cumsum([len(f[4]) // 8 for f in found]))
+                links = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(f[4] for f in found), dtype=np.int64)))
+                columns = [rows.column(0), *counts, pa.array([f[3] for f in found], pa.string()), links]
                 yield pa.RecordBatch.from_arrays(columns, [key, "n_a", "n_b", "n_groups", "groups", "links"])
 
     kind = docs.schema[key].dataType.simpleString()

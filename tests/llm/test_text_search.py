@@ -65,7 +65,7 @@ def _aligned(text):
 
 @pytest.mark.parametrize("pairs", [1 << 20, 20])
 def test_token_alignment(docs, rows, monkeypatch, pairs):
-    monkeypatch.setattr(token_alignment, "PIECE_CHARS", 100)
+    monkeypatch.setattr(token_alignment, "REMEMBERED", 100)
     rows = [r for r in rows if len(r[1] or "") < 5000]
     docs = docs.sparkSession.createDataFrame(rows, DOCS)
     told = {t: _aligned(t) for _, t, *_ in rows}
