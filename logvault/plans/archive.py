@@ -14,7 +14,7 @@ from logvault.functions.frames import schema_id
 from logvault.operators import compaction, decode, envelope, events, profile
 from logvault.operators.registry import latest_schema as latest_schema_op
 from logvault.operators.registry import schema_lookup as schema_lookup_op
-from logvault.plans.common import envelopes, registry, snapshot, table, workspace
+from logvault.plans.common import envelope_stream, envelopes, registry, snapshot, table, workspace
 from logvault.sources.tables import register_external, table_path
 from logvault.sources.tables import table_scan as table_scan_op
 
@@ -51,11 +51,16 @@ def decode_mixed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def decode_errors(spark: SparkSession, tables_dir: str, mode: str = "keep", strict_magic: bool = False) -> DataFrame:
-    """Decode outcome and error of every record; ``failfast`` stops at the first bad one."""
+    """Decode outcome and error of every record; ``failfast`` stops at the first bad one.
+
+    The outcomes are written once, those of bad records to a folder of their own, the quarantine.
+    """
     env = envelopes(spark, tables_dir).select(*S.IDENTITY, "value")
     out = decode.decode(env, snapshot(spark, tables_dir), json_text=False, strict_magic=strict_magic, with_schema_text=False)
-    out = decode.apply_mode(out, mode)
-    return out.select(*S.IDENTITY, "decode_status", "decode_error")
+    out = decode.apply_mode(out, mode).select(*S.IDENTITY, "value", "decode_status", "decode_error")
+    path = f"{workspace(spark, 'decode_errors')}/outcomes"
+    out.withColumn("quarantined", F.col("decode_status").isin(*S.BAD_STATUSES)).write.partitionBy("quarantined").parquet(path)
+    return spark.read.schema(out.schema).parquet(path).select(*S.IDENTITY, "decode_status", "decode_error")
 
 
 def bad_record_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -236,10 +241,17 @@ def offset_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 def start_position(
     spark: SparkSession, tables_dir: str, group: str = "archive-ingest", start: str = "earliest"
 ) -> DataFrame:
-    """Rows a stream started at ``earliest`` or at ``group``'s committed positions would read."""
-    env = envelopes(spark, tables_dir)
+    """Rows that a stream reads when it starts at ``earliest`` or at ``group``'s committed positions.
+
+    For a Kafka stream, :func:`logvault.operators.failover.starting_offsets` gives the same
+    positions as its ``startingOffsets``.
+    """
+    env = envelope_stream(spark, tables_dir)
     if start == "committed":
         env = compaction.committed_start(env, table(spark, tables_dir, "consumer_commits"), group)
     elif start != "earliest":
         raise ValueError("start must be earliest or committed")
-    return env.select("key", "value", "topic", "partition", "offset", "timestamp")
+    ws = workspace(spark, "start_position")
+    rows = env.select("key", "value", "topic", "partition", "offset", "timestamp")
+    rows.writeStream.format("parquet").option("checkpointLocation", f"{ws}/_checkpoint").trigger(availableNow=True).start(f"{ws}/rows").awaitTermination()
+    return spark.read.schema(rows.schema).parquet(f"{ws}/rows")
