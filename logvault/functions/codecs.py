@@ -1,6 +1,6 @@
-"""Arrow-batched UDFs that decode framed Avro payloads.
+"""Arrow-batched UDFs that decode Avro payloads with nested fields.
 
-These are the only Python steps of an ingest. Spark hands each worker Arrow
+Flat records are read by :mod:`logvault.functions.avro_read` instead. Spark hands each worker Arrow
 batches of (schema id, payload) pairs; the worker resolves the id against a
 registry snapshot taken once on the driver (shipped with the UDF, never looked
 up per row), compiles each schema once per process and decodes the batch.
@@ -167,13 +167,3 @@ def typed_decoder(reader_schema: str, writers: dict[int, str]):
         )
 
     return decode_typed.asNondeterministic()
-
-
-def decode_json(schemas: dict[int, str], schema_id: Column, payload: Column) -> Column:
-    """Struct ``<error, json>`` for each row, decoded by its own writer schema."""
-    return mixed_decoder(schemas)(schema_id, payload)
-
-
-def decode_event_ms(schemas: dict[int, str], schema_id: Column, payload: Column) -> Column:
-    """Struct ``<error, event_ms>``: the record's last long field, without JSON rendering."""
-    return mixed_decoder(schemas, json_text=False, event_ms=True)(schema_id, payload)

@@ -1,8 +1,9 @@
 """Decoding archived records: frame split, status, JSON and typed decodes.
 
 The ingest plan per batch is: built-in frame split -> broadcast registry join
--> one Arrow-batched decode -> built-in status expression. Nothing shuffles,
-so the decode runs where the scan runs and a micro-batch is one stage.
+-> built-in walk over the payload -> status expression. Nothing shuffles, so the
+decode runs where the scan runs and a micro-batch is one stage. Only records with
+nested fields go through Python, and only if the registry holds such a schema.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from logvault.operators.envelope import stop_where
 from logvault import schemas as S
-from logvault.functions import avro, codecs
+from logvault.functions import avro, avro_read, codecs
 from logvault.functions.frames import frame_columns, has_frame, key_text, payload, schema_id
 from logvault.operators.registry import RegistrySnapshot, schema_lookup
 
@@ -20,10 +21,10 @@ MODES = ("keep", "failfast", "permissive")
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan with fewer partitions than task slots before a Python step.
+    """Spread a scan with fewer partitions than task slots before its payloads are decoded.
 
     Large inputs already have many splits and pass unchanged; a small input
-    read as one split would otherwise decode in a single Python worker.
+    read as one split would otherwise decode in a single task.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
     if not df.isStreaming and df.rdd.getNumPartitions() < slots:
@@ -64,6 +65,28 @@ def error_expr(status: Column, value: Column, error: Column) -> Column:
     )
 
 
+def read_records(df: DataFrame, snap: RegistrySnapshot, schema_id_col: str, payload_col: str) -> DataFrame:
+    """Attach what each payload holds under the schema that its row names.
+
+    Adds ``value_schema``, ``record_name``, ``_error`` (why the payload isn't exactly one datum),
+    ``_json`` (the record) and ``_event_ms`` (its last int or long field). What a query doesn't
+    use of these is never computed. All are NULL for ids that the registry lacks.
+    """
+    df = schema_lookup(df, snap, schema_id_col, layout=True)
+    df = avro_read.with_fields(df, payload_col, "_layout.steps", "_found")
+    error = F.col("_found.error")
+    record = avro_read.json_text("_found.fields", "_layout.fields")
+    event = F.expr("get(_found.fields, _layout.event).n")
+    nested = {i: text for i, text in snap.texts.items() if avro_read.layout(text) is None}
+    if nested:
+        part = F.when(F.col(schema_id_col).isin(list(nested)), F.col(payload_col))
+        df = df.withColumn("_nested", codecs.mixed_decoder(nested, event_ms=True)(F.col(schema_id_col), part))
+        error, record, event = (F.coalesce(c, F.col(f"_nested.{n}")) for c, n in ((error, "error"), (record, "json"), (event, "event_ms")))
+    reason = F.concat(F.lit("corrupt payload for schema id "), F.col(schema_id_col).cast("string"), F.lit(": "), error)
+    df = df.withColumns({"_error": reason, "_json": F.when(error.isNull(), record), "_event_ms": F.when(error.isNull(), event)})
+    return df.drop("_layout", "_found", "_nested")
+
+
 def decode(
     df: DataFrame,
     snap: RegistrySnapshot,
@@ -77,23 +100,18 @@ def decode(
 
     Adds the three frame columns, ``value_schema`` and ``record_name`` (from the
     registry), ``decode_status``, ``decode_error`` and, as asked,
-    ``value_deserialized_data`` (JSON) and ``event_ms`` (last long field).
+    ``value_deserialized_data`` (JSON) and ``event_ms`` (last int or long field).
     """
-    df = split_frames(spread(df))
-    df = schema_lookup(df, snap)
-    udf = codecs.mixed_decoder(snap.texts, json_text=json_text, event_ms=event_ms)
-    known = F.col("record_name").isNotNull()
-    sent_payload = F.when(known, F.col("value_serialized_data"))
-    df = df.withColumn("_dec", udf(F.col("value_schema_id"), sent_payload))
-    status = status_expr(F.col("value"), known, F.col("_dec.error"), strict_magic)
+    df = read_records(split_frames(spread(df)), snap, "value_schema_id", "value_serialized_data")
+    status = status_expr(F.col("value"), F.col("record_name").isNotNull(), F.col("_error"), strict_magic)
     df = df.withColumn("decode_status", status)
     ok = F.col("decode_status") == S.OK
-    cols = {"decode_error": error_expr(F.col("decode_status"), F.col("value"), F.col("_dec.error"))}
+    cols = {"decode_error": error_expr(F.col("decode_status"), F.col("value"), F.col("_error"))}
     if json_text:
-        cols["value_deserialized_data"] = F.when(ok, F.col("_dec.json"))
+        cols["value_deserialized_data"] = F.when(ok, F.col("_json"))
     if event_ms:
-        cols["event_ms"] = F.when(ok, F.col("_dec.event_ms"))
-    df = df.withColumns(cols).drop("_dec")
+        cols["event_ms"] = F.when(ok, F.col("_event_ms"))
+    df = df.withColumns(cols).drop("_error", "_json", "_event_ms")
     if not with_schema_text:
         df = df.drop("value_schema")
     return df
@@ -142,11 +160,27 @@ def typed_rows(df: DataFrame, reader_schema: str, writers: dict[int, str]) -> Da
     Adds ``value_schema_id``, ``parsedValue`` (NULL when the payload is not
     exactly one datum) and ``decode_error``.
     """
-    ids = list(writers)
-    df = spread(df.withColumn("value_schema_id", schema_id("value")).filter(F.col("value_schema_id").isin(ids)))
-    udf = codecs.typed_decoder(reader_schema, writers)
-    df = df.withColumn("_dec", udf(F.col("value_schema_id"), payload("value")))
-    return df.withColumns({"parsedValue": F.col("_dec.value"), "decode_error": F.col("_dec.error")}).drop("_dec")
+    df = spread(df.withColumn("value_schema_id", schema_id("value")).filter(F.col("value_schema_id").isin(list(writers))))
+    df = df.withColumn("_payload", payload("value"))
+    layouts = {i: avro_read.layout(text) for i, text in writers.items()}
+    if None in layouts.values() or avro_read.layout(reader_schema) is None:
+        df = df.withColumn("_dec", codecs.typed_decoder(reader_schema, writers)(F.col("value_schema_id"), F.col("_payload")))
+        return df.withColumns({"parsedValue": F.col("_dec.value"), "decode_error": F.col("_dec.error")}).drop("_dec", "_payload")
+
+    steps = df.sparkSession.createDataFrame([(i, found) for i, found in layouts.items()], f"_writer int, _layout {avro_read.LAYOUT}")
+    df = df.join(F.broadcast(steps), F.col("value_schema_id") == F.col("_writer"))
+    df = avro_read.with_fields(df, "_payload", "_layout.steps", "_found")
+    error, value = F.col("_found.error"), F.lit(None)
+    for i, text in writers.items():
+        written = F.col("value_schema_id") == i
+        typed = avro_read.typed_value("_found.fields", reader_schema, text)
+        if typed is None:
+            error = F.coalesce(error, F.when(written, F.lit("its fields do not fit the reader's schema")))
+        else:
+            value = F.when(written, typed).otherwise(value)
+    reason = F.concat(F.lit("corrupt payload for schema id "), F.col("value_schema_id").cast("string"), F.lit(": "), error)
+    df = df.withColumns({"parsedValue": F.when(error.isNull(), value), "decode_error": reason})
+    return df.drop("_writer", "_layout", "_found", "_payload")
 
 
 def decode_typed(df: DataFrame, snap: RegistrySnapshot, schema_id_value: int, mode: str = "FAILFAST") -> DataFrame:

@@ -12,10 +12,9 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from logvault.operators.envelope import stop_where
-from logvault.functions import avro
+from logvault.functions import avro, avro_read
 from logvault.functions.frames import schema_id
 
 MAX_REGISTRY_ROWS = 100_000
@@ -31,13 +30,7 @@ RECORD_NAMES = (
     "InventoryUpdate",
 )
 
-_IDS_SCHEMA = T.StructType(
-    [
-        T.StructField("value_schema_id", T.IntegerType()),
-        T.StructField("value_schema", T.StringType()),
-        T.StructField("record_name", T.StringType()),
-    ]
-)
+_IDS_SCHEMA = f"value_schema_id int, value_schema string, record_name string, _layout {avro_read.LAYOUT}"
 
 
 @dataclass(frozen=True)
@@ -60,8 +53,8 @@ class RegistrySnapshot:
         return {k: v[0] for k, v in self.by_id.items()}
 
     def ids_frame(self, spark: SparkSession) -> DataFrame:
-        """One row per schema id (value_schema_id, value_schema, record_name), broadcast-ready."""
-        data = [(k, v[0], v[1]) for k, v in sorted(self.by_id.items())]
+        """One row per schema id: its text, record name and the steps to read it; broadcast-ready."""
+        data = [(k, v[0], v[1], avro_read.layout(v[0])) for k, v in sorted(self.by_id.items())]
         return F.broadcast(spark.createDataFrame(data, _IDS_SCHEMA))
 
     def without_versions(self, versions: set[int]) -> RegistrySnapshot:
@@ -79,9 +72,11 @@ def load_snapshot(registry: DataFrame, max_rows: int = MAX_REGISTRY_ROWS) -> Reg
     return RegistrySnapshot(tuple(r.asDict() for r in rows if r["schema_id"] is not None))
 
 
-def schema_lookup(df: DataFrame, snap: RegistrySnapshot, id_col: str = "value_schema_id") -> DataFrame:
+def schema_lookup(df: DataFrame, snap: RegistrySnapshot, id_col: str = "value_schema_id", layout: bool = False) -> DataFrame:
     """Attach ``value_schema`` (and ``record_name``) for each row's schema id.
 
+    With ``layout``, also ``_layout``: how to read a flat record (see :mod:`logvault.functions.avro_read`).
+
     A broadcast left join on a registry reduced to one row per id: an unknown
     or NULL id keeps its row with NULLs, and an id listed under several
     subjects never multiplies rows.
@@ -89,7 +84,7 @@ def schema_lookup(df: DataFrame, snap: RegistrySnapshot, id_col: str = "value_sc
     spark = df.sparkSession
     ids = snap.ids_frame(spark).withColumnRenamed("value_schema_id", "_sid")
     joined = df.join(ids, df[id_col] == ids["_sid"], "left")
-    return joined.drop("_sid")
+    return joined.drop("_sid") if layout else joined.drop("_sid", "_layout")
 
 
 def latest_schema(registry: DataFrame, topic: str, record_names=RECORD_NAMES, fail: bool = True) -> DataFrame:

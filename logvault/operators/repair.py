@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logvault import schemas as S
-from logvault.functions import codecs
 from logvault.functions.frames import frame, payload
-from logvault.operators.decode import decode
+from logvault.operators.decode import decode, read_records
 from logvault.operators.registry import RegistrySnapshot
 
 
@@ -29,8 +28,7 @@ def frame_repair(archive: DataFrame, snap: RegistrySnapshot) -> DataFrame:
     versions = [(r["subject"], r["version"], r["schema_id"]) for r in snap.rows]
     versions = archive.sparkSession.createDataFrame(versions, "_subject string, _version int, _candidate int")
     tried = bad.select(*S.IDENTITY, "_subject", payload("value").alias("_payload")).join(F.broadcast(versions), "_subject")
-    error = codecs.mixed_decoder(snap.texts, json_text=False)(F.col("_candidate"), F.col("_payload"))
-    fits = tried.withColumn("_error", error).where("_error.error is null")
+    fits = read_records(tried, snap, "_candidate", "_payload").where("_error is null")
     best = fits.groupBy(*S.IDENTITY).agg(F.max_by("_candidate", "_version").alias("repaired_schema_id"))
     mended = bad.join(best, S.IDENTITY, "left").drop("_subject")
     return mended.withColumn("repaired_value", F.when(F.col("repaired_schema_id").isNotNull(), frame("repaired_schema_id", payload("value"))))
