@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from logvault.operators import landing
 from logvault.session import new_workspace, path_exists
-from logvault.sources.tables import table_path
+from logvault.sources.tables import stream_path, table_path
 from logvault.streaming.ingest import drain
 
 DECLARED = "id bigint, name string, date string"
@@ -61,9 +61,7 @@ def ingest_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drain the landing lines into a fresh bronze table and return its rows."""
     ws = new_workspace(spark, "json_ingest")
     store_schema(spark, ws)
-    src = table_path(tables_dir, "landing_json")
-    folder, name = src.rsplit("/", 1)
-    lines = spark.readStream.schema(LINES).option("pathGlobFilter", name).parquet(folder)
+    lines = spark.readStream.schema(LINES).parquet(stream_path(table_path(tables_dir, "landing_json")))
     q = landing_stream(spark, lines, f"{ws}/bronze", f"{ws}/files", f"{ws}/_checkpoint")
     q.awaitTermination()
     return spark.read.parquet(f"{ws}/bronze").drop("batch_id")
