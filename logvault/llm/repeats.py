@@ -256,9 +256,12 @@ def _cut_texts(shared: DataFrame, width: int) -> DataFrame:
                 begins = np.searchsorted(p.row, np.arange(len(offsets)))
                 for row in range(len(offsets) - 1):
                     own = data[offsets[row] : offsets[row + 1]]
-                    known, windows = _marks(batch.column(3)[first + row]), _marks(batch.column(4)[first + row])
+                    known, windows = _marks(batch.column(3)[first + row]), _marks(batch.column(5)[first + row])
                     whole = np.unique(known[(known & WHOLE) > 0] >> 2) + begins[row]
-                    spans = covered(own, p, offsets[row], whole, np.unique(windows[(windows & WHOLE) > 0] >> 2), width)
+                    if batch.column(4)[first + row].as_py():
+                        spans = np.array([[0, len(own)]])
+                    else:
+                        spans = covered(own, p, offsets[row], whole, np.unique(windows[(windows & WHOLE) > 0] >> 2), width)
                     edges = [0, *spans.ravel().tolist(), len(own)]
                     kept = b"".join(own[a:b].tobytes() for a, b in zip(edges[::2], edges[1::2]))
                     out.append((spans.tolist(), sha256(kept).hexdigest(), whole_characters(own, spans)))
@@ -279,12 +282,13 @@ def repeated_texts(docs: DataFrame, key: str, text: str, width: int) -> DataFram
     phrases = int(total // (width - ANCHOR) * 2 // BUCKET_ITEMS) + 1
     known = written(_known(_parse_phrases(docs, text, width, phrases), phrases), "phrases")
 
-    # One row stands for all copies of a text.
+    # One row stands for all copies of a text. Its windows are asked about once, so that they
+    # stand twice must be known from the copies.
     rows = with_text_id(docs.where(F.octet_length(text) >= width), text)
-    one = rows.groupBy(*TEXT_ID).agg(F.min(key).alias("_one")).join(known, TEXT_ID)
-    one = one.select("_one", F.col("_text_a").alias("_a"), F.col("_text_b").alias("_b"), "marks")
+    one = rows.groupBy(*TEXT_ID).agg(F.min(key).alias("_one"), (F.count("*") > 1).alias("copied")).join(known, TEXT_ID)
+    one = one.select("_one", F.col("_text_a").alias("_a"), F.col("_text_b").alias("_b"), "marks", "copied")
     match = F.col(key).eqNullSafe(F.col("_one")) & (F.col("_text_a") == F.col("_a")) & (F.col("_text_b") == F.col("_b"))
-    shared = written(rows.join(one, match).select(*TEXT_ID, F.col(text).alias("text"), "marks"), "shared")
+    shared = written(rows.join(one, match).select(*TEXT_ID, F.col(text).alias("text"), "marks", "copied"), "shared")
 
     open_phrases = shared.select(F.sum(F.expr("octet_length(marks) div 8"))).first()[0] or 0
     windows = int(open_phrases * (width - ANCHOR) // 2 // BUCKET_ITEMS) + 1

@@ -13,7 +13,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from logvault.llm import ngram_join
+from logvault.llm import ngram_join, repeats
 from logvault.llm.chunk_dedup import repeated_chunks
 from logvault.llm.decontamination import contaminated_words
 from logvault.llm.ngram_join import similar_documents
@@ -205,6 +205,16 @@ def test_warc_round_trip(spark):
     )
 
 
+def test_copies_of_a_text_are_repeated_beside_a_near_copy(spark, monkeypatch):
+    """The copies are read apart, and only one of them together with the near copy."""
+    monkeypatch.setattr(repeats, "BUCKET_ITEMS", 3)
+    text = _words(random.Random(1), 100)
+    rows = [(1, text), (2, "#" + text[1:]), (3, text), (4, "else")]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2), "doc_id bigint, text string")
+    size = len(text.encode())
+    assert {r.doc_id: r.spans for r in repeated_spans(docs).collect()} == {1: [[0, size]], 2: [[1, size]], 3: [[0, size]], 4: []}
+
+
 def test_repeated_chunks(docs, rows, empty):
     got = {}
     for r in repeated_chunks(docs).collect():
