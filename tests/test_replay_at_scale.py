@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from logvault.operators import replay
 from logvault.plans import replay as jobs
 
@@ -12,3 +14,11 @@ def test_order_check_shuffles_no_payloads(spark):
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert not [line for line in plan.splitlines() if ("Join" in line or "Window" in line) and "value#" in line]
     assert [tuple(r) for r in found.collect()] == [(0, 9, True)]
+
+
+def test_each_round_writes_its_send_list_once(spark, tiny):
+    jobs.replay_until_complete(spark, tiny)
+    root = Path(spark.conf.get("spark.checkpoint.dir").removeprefix("file:"), "logvault/replay_until_complete")
+    run = max(root.iterdir(), key=lambda p: p.stat().st_mtime)
+    to_send, sent = (spark.read.parquet(f"{run}/{name}") for name in ("to_send_0", "round_0"))
+    assert to_send.count() == sent.count() > 0
