@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from logvault.operators import replay
+from logvault.plans import common
 from logvault.plans import replay as jobs
 
 
@@ -22,3 +25,15 @@ def test_each_round_writes_its_send_list_once(spark, tiny):
     run = max(root.iterdir(), key=lambda p: p.stat().st_mtime)
     to_send, sent = (spark.read.parquet(f"{run}/{name}") for name in ("to_send_0", "round_0"))
     assert to_send.count() == sent.count() > 0
+
+
+def test_one_partition_is_sorted_by_many_tasks(spark, tiny):
+    archive = common.envelopes(spark, tiny).withColumn("partition", F.lit(0)).dropDuplicates(["topic", "offset"])
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        sent = replay.topic_replay(archive, "user-actions", "copy").withColumn("task", F.spark_partition_id())
+        tasks = sent.groupBy("task").agg(F.min("source_offset").alias("a"), F.max("source_offset").alias("b")).orderBy("task").collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert len(tasks) > 1
+    assert all(x.b < y.a for x, y in zip(tasks, tasks[1:]))
