@@ -2,16 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logvault.operators.profile import latest_commits
-
-
-def _content() -> Column:
-    """A digest of key and value; NULL differs from empty."""
-    digest = lambda c: F.coalesce(F.sha2(c, 256), F.lit("-"))
-    return F.sha2(F.concat(digest("key"), digest("value")), 256)
+from logvault.operators.replay import content
 
 
 def consumer_failover(commits: DataFrame, archive: DataFrame, target: DataFrame, topic: str) -> DataFrame:
@@ -23,8 +18,8 @@ def consumer_failover(commits: DataFrame, archive: DataFrame, target: DataFrame,
     start. ``missing`` counts source records the group has not read and the target lacks.
     """
     place = latest_commits(commits.where(F.col("topic") == topic)).select("group_id", "partition", "committed_offset")
-    source = archive.where(F.col("topic") == topic).select("partition", "offset", _content().alias("content")).distinct()
-    sent = target.select("partition", F.col("offset").alias("at"), _content().alias("content"))
+    source = archive.where(F.col("topic") == topic).select("partition", "offset", content()).distinct()
+    sent = target.select("partition", F.col("offset").alias("at"), content())
 
     copies = source.groupBy("partition", "content").agg(F.min("offset").alias("first"), F.max("offset").alias("last"))
     matched = sent.join(copies, ["partition", "content"]).select("partition", "at", "first", "last")

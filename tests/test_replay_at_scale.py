@@ -37,3 +37,9 @@ def test_one_partition_is_sorted_by_many_tasks(spark, tiny):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert len(tasks) > 1
     assert all(x.b < y.a for x, y in zip(tasks, tasks[1:]))
+
+
+def test_content_is_short_and_tells_null_from_empty(spark):
+    pairs = [(None, None), (b"", None), (None, b""), (b"", b""), (b"a", b"b"), (b"ab", b""), (b"", b"ab")]
+    found = [bytes(r[0]) for r in spark.createDataFrame(pairs, "key binary, value binary").select(replay.content()).collect()]
+    assert len(set(found)) == len(pairs) and {len(x) for x in found} == {16}
