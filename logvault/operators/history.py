@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -29,16 +30,19 @@ def next_marked(df: DataFrame, group: list[str], order: str, marked: Column, val
     return df.join(heads, [*group, "_bucket"]).withColumn(out, F.coalesce("_near", "_far")).drop("_bucket", "_mark", "_near", "_far")
 
 
-def state_history(archive: DataFrame, snap: RegistrySnapshot, width: int = OFFSET_BUCKET) -> DataFrame:
+def state_history(
+    archive: DataFrame, snap: RegistrySnapshot, width: int = OFFSET_BUCKET, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
     """Every decodable record with the span in which it was its key's current version.
 
     A version ends at the key's next version of the same record type, or at a NULL value, in
     its topic partition; the current one has no end. Records without a key have no history.
-    Repeated deliveries count once.
+    Repeated deliveries count once. The decoded records are used several times; ``keep`` may
+    write them and return the written table, so that they are decoded once.
     """
-    rows = decode(archive.where("key is not null").select(*S.IDENTITY, "timestamp", "key", "value"), snap, with_schema_text=False)
-    rows = rows.where(F.col("decode_status").isin(S.OK, S.TOMBSTONE))
-    rows = rows.select(*S.IDENTITY, "timestamp", "key", "record_name", "value_deserialized_data").distinct()
+    rows = archive.where("key is not null").select(*S.IDENTITY, "timestamp", "key", "value").distinct()
+    rows = decode(rows, snap, with_schema_text=False).where(F.col("decode_status").isin(S.OK, S.TOMBSTONE))
+    rows = keep(rows.select(*S.IDENTITY, "timestamp", "key", "record_name", "value_deserialized_data"))
     place = F.struct("offset", "timestamp")
     rows = next_marked(rows, ["topic", "partition", "key"], "offset", F.col("record_name").isNull(), place, "_deleted", width)
     versions = next_marked(rows.where("record_name is not null"), ["topic", "partition", "key", "record_name"], "offset", F.lit(True), place, "_replaced", width)

@@ -11,7 +11,13 @@ from logvault.plans.common import RECOVERED, envelopes, snapshot, table, workspa
 
 def state_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every archived version of each entity with the span in which it was current."""
-    found = history.state_history(envelopes(spark, tables_dir), snapshot(spark, tables_dir))
+    path = f"{workspace(spark, 'state_history')}/decoded"
+
+    def keep(rows: DataFrame) -> DataFrame:
+        rows.write.option("compression", "zstd").parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    found = history.state_history(envelopes(spark, tables_dir), snapshot(spark, tables_dir), keep=keep)
     return found.select(*S.IDENTITY, "key", "record_name", "valid_from", "valid_to", "end_offset", "value_deserialized_data")
 
 

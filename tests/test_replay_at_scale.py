@@ -6,7 +6,7 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from logvault.operators import replay
+from logvault.operators import history, replay
 from logvault.plans import common
 from logvault.plans import replay as jobs
 
@@ -43,3 +43,14 @@ def test_content_is_short_and_tells_null_from_empty(spark):
     pairs = [(None, None), (b"", None), (None, b""), (b"", b""), (b"a", b"b"), (b"ab", b""), (b"", b"ab")]
     found = [bytes(r[0]) for r in spark.createDataFrame(pairs, "key binary, value binary").select(replay.content()).collect()]
     assert len(set(found)) == len(pairs) and {len(x) for x in found} == {16}
+
+
+def test_history_decodes_records_once(spark, tiny):
+    kept = []
+
+    def keep(rows):
+        kept.append(rows)
+        return spark.createDataFrame(rows.limit(20).collect(), rows.schema)
+
+    found = history.state_history(common.envelopes(spark, tiny), common.snapshot(spark, tiny), keep=keep)
+    assert len(kept) == 1 and "parquet" not in found._jdf.queryExecution().optimizedPlan().toString()
