@@ -8,8 +8,10 @@ word shingles. The join finds every link between different sets without listing
    with small hashes (a quarter of all) are counted over all classes; a class with more
    unshared ones among them than any link allows is alone. This test is exact.
 3. The remaining classes meet through the rarest shingles that every linked pair must
-   share (rarest first, so that passages common to many texts come last). Classes that
-   meet form families.
+   share (rarest first, so that passages common to many texts come last). Those that meet
+   compare the parities of their sets, a few bits per shingle: too many odd ones out rule a
+   link out. Classes that still may link form families, so texts that only have a common
+   passage don't gather in one that grows with the corpus.
 4. In each family an inverted index of the whole sets answers each class's query: the
    lists are divided into long and short ones, a heap merges the short ones, and binary
    search probes the long ones until the required overlap T is reached or out of reach.
@@ -43,8 +45,11 @@ VOTE = -1
 #: Counted shingles per bucket, and shingles per block of a large family.
 BUCKET_SHINGLES = 1_000_000
 BLOCK_SHINGLES = 400_000
+#: Rows per group of shingles through which classes meet, and classes that are compared all at once.
+MEETING_ROWS = 200_000
+SHORT_LIST = 16
 
-SETS = "n_shingles bigint, set_a bigint, set_b bigint, n_sampled bigint"
+SETS = "n_shingles bigint, set_a bigint, set_b bigint, n_sampled bigint, parities binary"
 
 
 def least_overlap(n: int, percent: int) -> int:
@@ -80,6 +85,27 @@ def _sums(values: np.ndarray, at: np.ndarray) -> np.ndarray:
     return sums[at[1:]] - sums[at[:-1]]
 
 
+def parity_words(size: np.ndarray) -> np.ndarray:
+    """64-bit words that the parities of a set of this size take: a power of two.
+
+    Sets that link have widths at most one doubling apart.
+    """
+    return 1 << np.ceil(np.log2(np.maximum(size * 0.75 / 64, 1))).astype(np.int64)
+
+
+def set_parities(values: np.ndarray, at: np.ndarray) -> list[np.ndarray]:
+    """For each set a row of bits: whether an odd number of its shingles falls on each.
+
+    Two sets differ in at most as many bits as they have unshared shingles.
+    """
+    size = np.diff(at)
+    width = 64 * parity_words(size)
+    start = np.append(0, np.cumsum(width))
+    place = (values & np.repeat(width - 1, size).astype(np.uint64)).astype(np.int64) + np.repeat(start[:-1], size)
+    odd = np.packbits((np.bincount(place, minlength=start[-1]) & 1).astype(bool))
+    return [odd[a:b] for a, b in zip((start[:-1] // 8).tolist(), (start[1:] // 8).tolist())]
+
+
 def _read_sets(docs: DataFrame, key: str, text: str, width: int, percent: int, whole: bool) -> DataFrame:
     """(key, sizes, shingles, node) per row.
 
@@ -97,16 +123,18 @@ def _read_sets(docs: DataFrame, key: str, text: str, width: int, percent: int, w
                 need = np.minimum(size, size * (100 - percent) // 100 + 1)
                 last = at[1:] if whole else at[:-1] + np.maximum(sampled, need)
                 cuts = zip(at[:-1].tolist(), last.tolist())
+                mixed = T.mix(values ^ salt)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(row, len(size)),
                         pa.array(size, pa.int64()),
                         pa.array(_sums(values, at).view(np.int64)),
-                        pa.array(_sums(T.mix(values ^ salt), at).view(np.int64)),
+                        pa.array(_sums(mixed, at).view(np.int64)),
                         pa.array(sampled, pa.int64()),
+                        pa.nulls(len(size), pa.binary()) if whole else T.as_binary(set_parities(mixed, at)),
                         T.as_binary([values[a:b] for a, b in cuts]),
                     ],
-                    ["key", "n_shingles", "set_a", "set_b", "n_sampled", "shingles"],
+                    ["key", "n_shingles", "set_a", "set_b", "n_sampled", "parities", "shingles"],
                 )
                 row += len(size)
 
@@ -249,8 +277,9 @@ def similar_documents(
     written = Written(spark, "similar_documents")
     rows = _read_sets(docs, key, text, width, percent, whole=False)
     rows = written(rows, "sets")
-    classes = rows.where("n_shingles > 0").groupBy("node", "n_shingles", "n_sampled").agg(F.min("key").alias("head"))
+    classes = rows.where("n_shingles > 0").groupBy("node", "n_shingles", "n_sampled", "parities").agg(F.min("key").alias("head"))
     classes = written(classes, "classes")
+    rows = rows.drop("parities")
 
     total = rows.agg(F.sum(F.octet_length("shingles") / 8)).first()[0] or 0
     shared = written(
@@ -259,9 +288,9 @@ def similar_documents(
         .applyInPandas(_shared, "node bigint, shingle bigint, seen int"),
         "shared",
     )
-    family = components(_meetings(classes, shared, percent), written)
+    family = components(_meetings(classes, shared, percent, written), written)
     members = written(
-        family.select("node", F.col("component").alias("family")).join(classes, "node"), "members"
+        family.select("node", F.col("component").alias("family")).join(classes.drop("parities"), "node"), "members"
     )
     links = written(_search_families(docs, key, text, width, percent, members), "links")
     joined = components(links, written).join(classes, "node")
@@ -274,8 +303,74 @@ def similar_documents(
     )
 
 
-def _meetings(classes: DataFrame, shared: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) between classes that share a shingle which a linked pair would share.
+class Parities:
+    """The sizes and parities of some sets, to tell quickly which pairs can't link."""
+
+    def __init__(self, sizes: np.ndarray, parities: list[bytes], percent: int):
+        self.sizes, self.percent, self.words = sizes, percent, parity_words(sizes)
+        self.tables = {}
+        for words in np.unique(self.words).tolist():
+            own, wider = np.flatnonzero(self.words == words), np.flatnonzero(self.words == 2 * words)
+            read = lambda at, n: np.frombuffer(b"".join(parities[i] for i in at.tolist()), np.uint64).reshape(-1, n)
+            halves = read(wider, 2 * words)
+            place = np.zeros(len(sizes), np.int64)
+            place[np.append(own, wider)] = np.arange(len(own) + len(wider))
+            self.tables[words] = place, np.concatenate([read(own, words), halves[:, :words] ^ halves[:, words:]])
+
+    def may_link(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Whether the sets numbered a[i] and b[i] may link; False is certain."""
+        low, high = np.minimum(self.sizes[a], self.sizes[b]), np.maximum(self.sizes[a], self.sizes[b])
+        spare = low + high - 2 * -(-self.percent * (low + high) // (100 + self.percent))
+        out = 100 * low >= self.percent * high
+        words = np.minimum(self.words[a], self.words[b])
+        for n in np.unique(words[out]).tolist():
+            place, table = self.tables[n]
+            ask = np.flatnonzero(out & (words == n))
+            step = max(1, (1 << 19) // n)
+            for i in (ask[k : k + step] for k in range(0, len(ask), step)):
+                out[i] = np.bitwise_count(table[place[a[i]]] ^ table[place[b[i]]]).sum(axis=1, dtype=np.int64) <= spare[i]
+        return out
+
+
+def _possible_links(percent: int):
+    """Pairs of classes of one shingle that may link, or for long lists enough of them to connect all such pairs."""
+
+    def long_list(own: np.ndarray, sets: Parities) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        own = own[np.argsort(sets.sizes[own], kind="stable")]
+        ends = np.searchsorted(sets.sizes[own], sets.sizes[own] * 100 // percent, side="right")
+        group = np.arange(len(own))
+        for i, end in enumerate(ends.tolist()):
+            rest = i + 1 + np.flatnonzero(group[i + 1 : end] != group[i])
+            if len(rest):
+                rest = rest[sets.may_link(np.full(len(rest), own[i]), own[rest])]
+            if len(rest):
+                joined, first = np.unique(group[rest], return_index=True)
+                yield np.full(len(first), own[i]), own[rest[first]]
+                group[np.isin(group, joined)] = group[i]
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["shingle", "node"])
+        nodes, first, own = np.unique(rows["node"].to_numpy(), return_index=True, return_inverse=True)
+        sets = Parities(rows["n_shingles"].to_numpy()[first], rows["parities"].iloc[first].tolist(), percent)
+        _, start, count = np.unique(rows["shingle"].to_numpy(), return_index=True, return_counts=True)
+        end = np.repeat(start + count, count)
+        at, pairs = np.flatnonzero(np.repeat(count <= SHORT_LIST, count)), []
+        for away in range(1, SHORT_LIST):
+            at = at[at + away < end[at]]
+            pairs.append(own[at] * len(nodes) + own[at + away])
+        a, b = np.divmod(np.unique(np.concatenate(pairs)), len(nodes))
+        keep = sets.may_link(a, b)
+        found = [(a[keep], b[keep])]
+        for i in np.flatnonzero(count > SHORT_LIST).tolist():
+            found.extend(long_list(own[start[i] : start[i] + count[i]], sets))
+        a, b = (nodes[np.concatenate(x)] for x in zip(*found))
+        return pd.DataFrame({"a": a, "b": b})
+
+    return run
+
+
+def _meetings(classes: DataFrame, shared: DataFrame, percent: int, written: Written) -> DataFrame:
+    """Links (a, b) between classes that share a shingle which a linked pair would share, and may link.
 
     Shingles have one order for all documents: sampled ones first, rarest first. A set of
     n shingles shares one of its first ``n - T + 1`` with every set it links to.
@@ -290,9 +385,12 @@ def _meetings(classes: DataFrame, shared: DataFrame, percent: int) -> DataFrame:
         .withColumn("alone", F.expr("n_sampled - size(filter(own, x -> not x.late))"))
         .where(f"alone <= {spare}")
     )
-    first = per_class.select("node", F.explode(F.expr(f"slice(own.shingle, 1, int({spare} + 1 - alone))")).alias("shingle"))
-    lead = first.groupBy("shingle").agg(F.min("node").alias("b"), F.count("*").alias("k")).where("k > 1")
-    return first.join(lead, "shingle").where("node <> b").select(F.col("node").alias("a"), "b").distinct()
+    first = per_class.select("node", F.expr(f"slice(own.shingle, 1, int({spare} + 1 - alone))").alias("first"), "n_shingles", "parities")
+    first = written(first, "first")
+    groups = int((first.agg(F.sum(F.size("first"))).first()[0] or 0) // MEETING_ROWS) + 1
+    met = first.select(F.explode("first").alias("shingle"), "node", "n_shingles", "parities")
+    met = met.groupBy(F.expr(f"pmod(xxhash64(shingle), {groups})").alias("_group"))
+    return met.applyInPandas(_possible_links(percent), "a bigint, b bigint")
 
 
 def _search_families(docs: DataFrame, key: str, text: str, width: int, percent: int, members: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from base64 import b32encode
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from logvault.llm import ngram_join, repeats
@@ -205,6 +206,48 @@ def test_warc_round_trip(spark):
     )
 
 
+def test_texts_that_share_passages_but_do_not_link_form_no_family(spark, monkeypatch):
+    """Each text shares either half with a neighbour, so that all are connected by what they share."""
+    families, search = [], ngram_join._search_families
+
+    def seen(*args):
+        families.extend(r["count"] for r in args[-1].groupBy("family").count().collect())
+        return search(*args)
+
+    monkeypatch.setattr(ngram_join, "_search_families", seen)
+    parts = [_words(random.Random(k), 150) for k in range(41)]
+    rows = [(k, f"{a} {b}") for k, (a, b) in enumerate(zip(parts, parts[1:]))] + [(99, f"{parts[7]} {parts[8]} more")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert {r.doc_id: r.component_id for r in similar_documents(docs).collect()} == {k: 7 if k == 99 else k for k, _ in rows}
+    assert families == [2]
+
+
+@pytest.mark.parametrize("short_list", [2, 1000])
+def test_possible_links_connect_all_linked_sets_of_a_shingle(monkeypatch, short_list):
+    monkeypatch.setattr(ngram_join, "SHORT_LIST", short_list)
+    rng = np.random.default_rng(4)
+    sets = []
+    for size in (1, 20, 47, 48, 90, 400):  # 64 bits hold the parities of up to 85 shingles
+        for _ in range(4):
+            base = rng.integers(0, 2**63, size, dtype=np.uint64)
+            sets += [np.unique(np.append(base[rng.random(size) > 0.08], np.uint64(5))) for _ in range(5)]
+    at = np.append(0, np.cumsum([len(s) for s in sets]))
+    parities = [p.tobytes() for p in ngram_join.set_parities(np.concatenate(sets), at)]
+    rows = pd.DataFrame({"shingle": 5, "node": np.arange(len(sets)) * 10, "n_shingles": np.diff(at), "parities": parities})
+    found = ngram_join._possible_links(80)(rows)
+
+    def components(links):
+        group = list(range(len(sets)))
+        for a, b in links:
+            group = [group[b] if g == group[a] else g for g in group]
+        return group
+
+    linked = [(a, b) for a, x in enumerate(sets) for b, y in enumerate(sets[:a]) if 100 * len(np.intersect1d(x, y)) >= 80 * len(np.union1d(x, y))]
+    group = components(zip(found["a"] // 10, found["b"] // 10))
+    assert len(linked) > 50 and all(group[a] == group[b] for a, b in linked)
+    assert len(set(group[-20:])) == 4  # sets of other texts stay apart
+
+
 def test_copies_of_a_text_are_repeated_beside_a_near_copy(spark, monkeypatch):
     """The copies are read apart, and only one of them together with the near copy."""
     monkeypatch.setattr(repeats, "BUCKET_ITEMS", 3)
