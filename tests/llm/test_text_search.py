@@ -6,8 +6,10 @@ import math
 import os
 import random
 import re
+import sys
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from logvault.llm import lexical_search, token_alignment
@@ -82,6 +84,18 @@ def test_token_alignment(docs, rows, monkeypatch, pairs):
     assert score_links(align_tokens(docs.limit(0), *TOKENIZERS)).count() == 0
 
 
+def test_workers_forget_aligned_stretches_after_a_task(spark, docs):
+    """Python workers outlive their tasks, and what they keep adds to the memory of later ones."""
+
+    def held(batches):
+        kept = vars(sys.modules.get("logvault_worker_objects", object))
+        n = sum(len(found) for name, found in kept.items() if name.startswith("aligned_"))
+        yield from (pa.RecordBatch.from_pydict({"n": pa.array([n] * batch.num_rows, pa.int64())}) for batch in batches)
+
+    assert align_tokens(docs, *TOKENIZERS).agg({"n_a": "sum"}).first()[0] > 0
+    assert {r.n for r in spark.range(0, 16, 1, 16).mapInArrow(held, "n bigint").collect()} == {0}
+
+
 @pytest.mark.parametrize("bounds", [(1 << 20, 1 << 20, 1 << 20), (3, 50, 20)])
 def test_lexical_search(docs, rows, monkeypatch, bounds):
     for name, bound in zip(("AUTOMATON_TERMS", "HELD_SCORES", "PIECE_BYTES"), bounds):
