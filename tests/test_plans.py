@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from logvault.plans import archive, common
 
 
@@ -28,8 +30,13 @@ def test_topic_filter_is_pushed_to_the_scan(spark, tiny):
 
 def test_registry_join_is_broadcast_and_decode_runs_once(spark, tiny):
     from logvault.operators.decode import decode
+    from logvault.operators.registry import RegistrySnapshot
 
-    df = decode(common.envelopes(spark, tiny), common.snapshot(spark, tiny)).filter("decode_status = 'ok'")
+    snap = common.snapshot(spark, tiny)
+    inner = {"type": "record", "name": "Inner", "fields": [{"name": "n", "type": "long"}]}
+    outer = {"type": "record", "name": "Outer", "fields": [{"name": "inner", "type": inner}]}  # only nested records go through Python
+    snap = RegistrySnapshot((*snap.rows, {"subject": "nested", "version": 1, "schema_id": 999, "record_name": "Outer", "schema": json.dumps(outer)}))
+    df = decode(common.envelopes(spark, tiny), snap).filter("decode_status = 'ok'")
     p = plan(df)
     assert "BroadcastHashJoin" in p
     assert p.count("ArrowEvalPython") == 1
