@@ -96,6 +96,25 @@ def test_workers_forget_aligned_stretches_after_a_task(spark, docs):
     assert {r.n for r in spark.range(0, 16, 1, 16).mapInArrow(held, "n bigint").collect()} == {0}
 
 
+def test_links_reach_workers_in_small_batches(spark, monkeypatch):
+    """Many documents' links at once would fill an executor's memory outside the heap."""
+    aligned = spark.range(0, 1000, 1, 1).selectExpr("id doc_id", "transform(sequence(1, 2000), i -> i % 7L) links")
+    kind, before = type(aligned), spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    plain = kind.mapInArrow
+
+    def watched(df, run, schema):
+        def checked(batches):
+            for batch in batches:
+                assert batch.nbytes < 6 << 20, f"{batch.nbytes} bytes at once"
+                yield from run(iter([batch]))
+
+        return plain(df, checked, schema)
+
+    monkeypatch.setattr(kind, "mapInArrow", watched)
+    assert score_links(aligned).agg({"n_links": "sum"}).first()[0] == 2_000_000
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before
+
+
 @pytest.mark.parametrize("bounds", [(1 << 20, 1 << 20, 1 << 20), (3, 50, 20)])
 def test_lexical_search(docs, rows, monkeypatch, bounds):
     for name, bound in zip(("AUTOMATON_TERMS", "HELD_SCORES", "PIECE_BYTES"), bounds):
